@@ -79,7 +79,7 @@ def brand_flag_text(brand: Column | str, strip: bool) -> Column:
 
 def email_count(value: Column) -> Column:
     """A stored email count truncated toward zero; null stays null."""
-    return F.try_cast(F.when(~F.isnan(value), value), "int")
+    return F.when(~F.isnan(value), value).try_cast("int")
 
 
 def contact_depth(websites: Column | str, socials: Column | str, emails_count: Column) -> Column:

@@ -26,7 +26,7 @@ def as_of_lit(as_of: dt.date | str = AS_OF) -> Column:
 def update_date(update_time: Column) -> Column:
     """Calendar date of an update time: the text before the first 'T'; null if unreadable."""
     day = F.substring_index(update_time, "T", 1)
-    return F.when(day.rlike(_DATE_TEXT), F.try_to_date(day, F.lit("yyyy-M-d")))
+    return F.when(day.rlike(_DATE_TEXT), F.try_to_date(day, "yyyy-M-d"))
 
 
 def update_ages(sources: Column | str, as_of: dt.date | str = AS_OF) -> Column:

@@ -122,12 +122,15 @@ def features_v3(
     return _fit_and_transform(rows, 3, carry or [])
 
 
-def one_hot_columns(matrix: DataFrame, version: int, target: str = "open") -> DataFrame:
+def one_hot_columns(
+    matrix: DataFrame, version: int, target: str = "open", keep_category: bool = False
+) -> DataFrame:
     """The written form of a matrix: fixed features, one cat_<value> per value, then open.
 
-    The values come from one small distinct query over category_simple;
-    names are quoted, so a category spelled like another column cannot
-    collide in SQL, and the column order is by value name.
+    The values come from one small distinct query over category_simple (at
+    most the vocabulary plus ``other``); names are quoted, so a category
+    spelled like another column cannot collide in SQL, and the column order
+    is by value name. With ``keep_category`` the text column stays as well.
     """
     values = sorted(
         r["category_simple"] for r in matrix.select("category_simple").distinct().collect()
@@ -137,7 +140,8 @@ def one_hot_columns(matrix: DataFrame, version: int, target: str = "open") -> Da
         F.when(F.col("category_simple") == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(f"cat_{v}")
         for v in values
     ]
-    return matrix.select(*[F.col(f"`{c}`") for c in keep], *hots, F.col(target))
+    tail = [F.col("category_simple")] if keep_category else []
+    return matrix.select(*[F.col(f"`{c}`") for c in keep], *hots, F.col(target), *tail)
 
 
 def model_features(matrix: DataFrame, target: str = "open") -> list[str]:
