@@ -36,7 +36,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)):
@@ -55,7 +55,7 @@ def rows_of(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 
 def difference(
-    spark_rows: list[tuple], sql_rows: list[tuple], digits: int = 9, limit: int = 5
+    spark_rows: list[tuple], sql_rows: list[tuple], digits: int = 10, limit: int = 5
 ) -> list[str]:
     """Rows found in only one of the two results (at most ``limit`` of each)."""
     a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
