@@ -157,27 +157,32 @@ def low_variance_features(df: DataFrame, cols: list[str], below: float = 0.01) -
 
 
 def correlated_pairs(df: DataFrame, cols: list[str], above: float = 0.9) -> DataFrame:
-    """Pairs i < j (in the given order) with |r| > ``above``; constant columns never qualify."""
+    """Pairs i < j (in the given order) with |r| > ``above``; constant columns never qualify.
+
+    Each row's features are packed into one array and paired by index, so
+    the plan is one generator and one aggregation grouped by pair (partial
+    aggregation on the map side), however many columns there are; a single
+    wide aggregation over every pair grows quadratically in plan size.
+    r uses the rows where both values are non-null.
+    """
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    stats = df.agg(
-        *[guarded_corr(F.col(_q(cols[i])), F.col(_q(cols[j]))).alias(f"r__{i}_{j}") for i, j in pairs]
+    values = F.array(*[F.col(_q(c)).cast("double") for c in cols])
+    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
+    long = df.select(values.alias("_v")).select(F.explode(index).alias("p"), "_v").select(
+        F.col("p.i").alias("i"),
+        F.col("p.j").alias("j"),
+        F.element_at("_v", F.col("p.i") + 1).alias("x"),
+        F.element_at("_v", F.col("p.j") + 1).alias("y"),
     )
-    long = stats.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(cols[i]).alias("feature_a"),
-                        F.lit(cols[j]).alias("feature_b"),
-                        F.col(f"r__{i}_{j}").alias("correlation"),
-                    )
-                    for i, j in pairs
-                ]
-            )
-        ).alias("s")
-    ).select("s.feature_a", "s.feature_b", "s.correlation")
+    both = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = both.groupBy("i", "j").agg(guarded_corr(F.col("x"), F.col("y")).alias("correlation"))
+    names = F.array(*[F.lit(c) for c in cols])
     r = F.col("correlation")
-    return long.where(r.isNotNull() & ~F.isnan(r) & (F.abs(r) > F.lit(above)))
+    return stats.where(r.isNotNull() & ~F.isnan(r) & (F.abs(r) > F.lit(above))).select(
+        F.element_at(names, F.col("i") + 1).alias("feature_a"),
+        F.element_at(names, F.col("j") + 1).alias("feature_b"),
+        "correlation",
+    )
 
 
 def matrix_summary(matrix: DataFrame, version: int, n_fixed: int, target: str = "open") -> DataFrame:

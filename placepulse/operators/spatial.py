@@ -10,6 +10,7 @@ inner join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,9 @@ def proximity_join(places: DataFrame, points: DataFrame, radius: float = RADIUS)
     decides its matches.
     """
     rows = places.select("id", "lon", "lat")
-    pairs = near_pairs(rows, points, radius)
+    # The pairs feed both the output and the unmatched-row test; keeping them
+    # avoids running the grid join twice.
+    pairs = near_pairs(rows, points, radius).persist(StorageLevel.MEMORY_AND_DISK)
     matched_keys = pairs.select("id", "lon", "lat").distinct()
     lonely = rows.join(matched_keys, ["id", "lon", "lat"], "left_anti").select(
         "id",

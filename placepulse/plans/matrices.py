@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,13 +86,15 @@ def _finish(df: DataFrame, version: int, extra: list[str]) -> DataFrame:
 
 def features_v1(labelled: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Version-1 matrix: 28 fixed features, category_simple and open."""
-    rows = row_features(feat.prepare_places(labelled), 1, as_of)
+    rows = row_features(feat.prepare_places(labelled), 1, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
     return _finish(rows, 1, [])
 
 
 def _fit_and_transform(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
+    # Three fits and the final projection read the same decoded rows.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
     rows = fitted.category_churn_risk(rows)

@@ -11,9 +11,10 @@ from placepulse.streaming.release_features import row_features, stream_release_f
 
 def test_stream_matches_batch(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    source = os.path.join(root, "place_releases.parquet")
     batch = releases.releases(spark, root)
     work = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(work, "landing")
+    batch.repartition(3).write.parquet(source)
     query = stream_release_features(
         spark, source, batch.schema, os.path.join(work, "out"), os.path.join(work, "chk")
     )
