@@ -14,6 +14,7 @@ row counts of the lower ranges, a table of at most a few thousand rows.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -31,12 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from placepulse.operators.fitted import join_lookup
+from placepulse.sources.sinks import stage_table
 
 # Hash ranges used to rank rows within a class: 2 ** RANGE_BITS ranges.
 RANGE_BITS = 10
 
-# Fits run at most this many at a time.
+# Fits run at most this many at a time, across all callers in the process:
+# every fit keeps its own cached training rows and tree state on the driver.
 FIT_THREADS = 8
+_FIT_SLOTS = threading.BoundedSemaphore(FIT_THREADS)
 
 
 # --- ranking, folds, weights -------------------------------------------------
@@ -216,9 +220,14 @@ def _weighted(train: DataFrame, spec: ModelSpec) -> tuple[DataFrame, int]:
 
 
 def fit(train: DataFrame, spec: ModelSpec):
-    """Fit ``spec`` on an assembled table (features, open)."""
-    weighted, n = _weighted(train, spec)
-    return spec.build(n).fit(weighted)
+    """Fit ``spec`` on an assembled table (features, open).
+
+    Waits for one of the process-wide fit slots, so nested loops over
+    models, versions and folds never run more fits at once than the limit.
+    """
+    with _FIT_SLOTS:
+        weighted, n = _weighted(train, spec)
+        return spec.build(n).fit(weighted)
 
 
 def p_open(model, rows: DataFrame) -> DataFrame:
@@ -265,7 +274,7 @@ def out_of_fold_scores(
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
-    return scored.select(
+    scored = scored.select(
         "id",
         F.lit(version).cast("int").alias("version"),
         F.lit(spec.name).alias("model"),
@@ -274,6 +283,11 @@ def out_of_fold_scores(
         "p_open",
         (F.col("p_open") > F.lit(0.5)).cast("int").alias("prediction"),
     )
+    # Writing the scores right away cuts the lineage back to the training
+    # rows, which can then be released.
+    stored = stage_table(scored.sparkSession, scored, f"oof-v{version}-{spec.name.replace(' ', '-').lower()}")
+    data.unpersist()
+    return stored
 
 
 def fit_full(matrix: DataFrame, features: list[str], spec: ModelSpec):
@@ -327,7 +341,10 @@ def undersampled_ensemble_scores(
 
     def one(b: int):
         bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open")
-        return GBTClassifier(maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open").fit(bag)
+        with _FIT_SLOTS:
+            return GBTClassifier(
+                maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open"
+            ).fit(bag)
 
     models = run_parallel([lambda b=b: one(b) for b in range(bags)])
     probs = [

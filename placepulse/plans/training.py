@@ -8,6 +8,7 @@ well and every report is a query over that one table.
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +121,7 @@ def oof_for(
 def out_of_fold_scores(spark: SparkSession, root: str, version: int = 3) -> DataFrame:
     """Five-fold out-of-fold scores of the balanced booster, written for the reports."""
     m = stored_matrix(spark, root, version)
-    scored = oof_for(m, version, [models.balanced_boosting_spec()])
-    return stage_table(spark, scored, f"oof-v{version}")
+    return oof_for(m, version, [models.balanced_boosting_spec()])
 
 
 def segment_columns(m: DataFrame) -> DataFrame:
@@ -184,25 +184,43 @@ def experiment_suite(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
 # --- feature selection -------------------------------------------------------
 
 
-def feature_importance(spark: SparkSession, root: str, top: int = 20, bottom: int = 10, cut: float = 0.005) -> DataFrame:
+IMPORTANCE_SCHEMA = (
+    "feature string, importance double, rank int, is_top boolean, is_bottom boolean, removal_candidate boolean"
+)
+
+# Results of the selection study per (application, table folder): the
+# importance ranking and the size sweep are shared by the importance, sweep,
+# selection and study queries. Within one application the input tables are
+# taken as unchanged, so the forest and the 35 cross-validation fits run once.
+_IMPORTANCES: dict[tuple[str, str], list[tuple]] = {}
+_SWEEPS: dict[tuple[str, str], list[tuple[int, float]]] = {}
+_STUDY_LOCK = threading.RLock()
+
+
+def importance_rows(spark: SparkSession, root: str, top: int = 20, bottom: int = 10, cut: float = 0.005) -> list[tuple]:
     """Impurity importances of an unweighted 200-tree forest on the version-1 matrix.
 
-    One row per feature: importance, rank (1 = most important, ties by
+    One tuple per feature: importance, rank (1 = most important, ties by
     name), and whether it is in the top, the bottom, or below the removal
     cut-off.
     """
-    m = stored_matrix(spark, root, 1)
-    features = matrices.model_features(m)
-    model = models.fit_full(m, features, models.plain_forest_spec())
-    values = model.featureImportances.toArray()
-    ranked = sorted(zip(features, (float(v) for v in values)), key=lambda fv: (-fv[1], fv[0]))
-    n = len(ranked)
-    rows = [
-        (f, v, i + 1, i < top, i >= n - bottom, v < cut)
-        for i, (f, v) in enumerate(ranked)
-    ]
-    schema = "feature string, importance double, rank int, is_top boolean, is_bottom boolean, removal_candidate boolean"
-    return spark.createDataFrame(rows, schema)
+    key = (spark.sparkContext.applicationId, root, top, bottom, cut)
+    with _STUDY_LOCK:
+        if key not in _IMPORTANCES:
+            m = stored_matrix(spark, root, 1)
+            features = matrices.model_features(m)
+            model = models.fit_full(m, features, models.plain_forest_spec())
+            values = model.featureImportances.toArray()
+            ranked = sorted(zip(features, (float(v) for v in values)), key=lambda fv: (-fv[1], fv[0]))
+            n = len(ranked)
+            _IMPORTANCES[key] = [
+                (f, v, i + 1, i < top, i >= n - bottom, v < cut) for i, (f, v) in enumerate(ranked)
+            ]
+        return _IMPORTANCES[key]
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return spark.createDataFrame(importance_rows(spark, root), IMPORTANCE_SCHEMA)
 
 
 def feature_count_sweep_for(
@@ -222,10 +240,18 @@ def feature_count_sweep_for(
     return models.run_parallel([lambda n=n: one(n) for n in tried], threads=len(tried))
 
 
+def ranking_and_sweep(spark: SparkSession, root: str) -> tuple[list[str], list[tuple[int, float]]]:
+    """The importance ranking of version-1 features and the booster's size sweep over it."""
+    ranking = [row[0] for row in importance_rows(spark, root)]
+    key = (spark.sparkContext.applicationId, root)
+    with _STUDY_LOCK:
+        if key not in _SWEEPS:
+            _SWEEPS[key] = feature_count_sweep_for(stored_matrix(spark, root, 1), ranking)
+        return ranking, _SWEEPS[key]
+
+
 def feature_count_sweep(spark: SparkSession, root: str) -> DataFrame:
-    ranking = [r["feature"] for r in feature_importance(spark, root).orderBy("rank").collect()]
-    m = stored_matrix(spark, root, 1)
-    sweep = feature_count_sweep_for(m, ranking)
+    _, sweep = ranking_and_sweep(spark, root)
     return spark.createDataFrame(sweep, "n_features int, balanced_accuracy double")
 
 
@@ -248,9 +274,8 @@ def select_features_from(m: DataFrame, ranking: list[str], sweep: list[tuple[int
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
-    ranking = [r["feature"] for r in feature_importance(spark, root).orderBy("rank").collect()]
-    m = stored_matrix(spark, root, 1)
-    return select_features_from(m, ranking, feature_count_sweep_for(m, ranking))
+    ranking, sweep = ranking_and_sweep(spark, root)
+    return select_features_from(stored_matrix(spark, root, 1), ranking, sweep)
 
 
 def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
@@ -261,9 +286,8 @@ def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
     repeat the sweep's choice on every row. The cut matrix itself is written.
     """
     ranked = feature_importance(spark, root)
-    ranking = [r["feature"] for r in ranked.orderBy("rank").collect()]
+    ranking, sweep = ranking_and_sweep(spark, root)
     m = stored_matrix(spark, root, 1)
-    sweep = feature_count_sweep_for(m, ranking)
     cut = select_features_from(m, ranking, sweep)
     stage_table(spark, cut, "matrix-v1-selected")
     kept = set(cut.columns) - {"id", "open"}

@@ -23,6 +23,10 @@ DEFAULT_CONF = {
 }
 
 
+# Driver heap of a local session (the driver also runs every task).
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(
     app_name: str = "placepulse",
     master: str | None = None,
@@ -43,6 +47,11 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM is the only executor; size its heap
+        # for concurrent model fits unless the caller chose a size.
+        if "spark.driver.memory" not in (extra_conf or {}):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
