@@ -89,9 +89,19 @@ def guarded_corr(a: Column, b: Column) -> Column:
     return F.when(spread > 0, F.try_divide(F.covar_samp(aa, bb), spread))
 
 
+# Decimal places kept in a reported correlation: below this, r is rounding
+# noise of the summation order, and its sign would be arbitrary.
+CORRELATION_DIGITS = 12
+
+
 def target_correlations(df: DataFrame, cols: list[str], target: str = "open") -> DataFrame:
     """Pearson r of each column with the target, ranked by |r| (nulls last, ties by name)."""
-    stats = df.agg(*[guarded_corr(F.col(_q(c)), F.col(target)).alias(f"r__{i}") for i, c in enumerate(cols)])
+    stats = df.agg(
+        *[
+            F.round(guarded_corr(F.col(_q(c)), F.col(target)), CORRELATION_DIGITS).alias(f"r__{i}")
+            for i, c in enumerate(cols)
+        ]
+    )
     long = stats.select(
         F.explode(
             F.array(
