@@ -347,6 +347,7 @@ def undersampled_ensemble_scores(
             ).fit(bag)
 
     models = run_parallel([lambda b=b: one(b) for b in range(bags)])
+    raw.unpersist()
     probs = [
         vector_to_array(F.col(f"_p{b}")).getItem(1)
         for b in range(bags)

@@ -87,7 +87,7 @@ def undersampled_ensemble(spark: SparkSession, root: str, bags: int = 20, k: int
             "fold", F.lit(f)
         )
 
-    parts = [one(f) for f in range(k)]
+    parts = models.run_parallel([lambda f=f: one(f) for f in range(k)], threads=k)
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)

@@ -108,3 +108,23 @@ def test_unknown_city_is_rejected(spark):
     except ValueError:
         return
     raise AssertionError("an unknown city must be rejected")
+
+
+def test_release_folder_layout(spark):
+    import tempfile
+
+    rel = releases.releases(spark, root("sf0.001"))
+    names = sorted(r["release"] for r in rel.select("release").distinct().collect())
+    work = tempfile.mkdtemp(prefix="release-folders-")
+    for name in names:
+        target = os.path.join(work, name, "theme=places", "type=place")
+        rel.where(F.col("release") == name).drop("release").write.parquet(target)
+    assert tables.list_release_folders(spark, work) == names
+    both = tables.scan_latest_release_folders(spark, work)
+    counts = {r["snapshot"]: r["count"] for r in both.groupBy("snapshot").count().collect()}
+    expected = {
+        "previous": rel.where(F.col("release") == names[-2]).count(),
+        "current": rel.where(F.col("release") == names[-1]).count(),
+    }
+    assert counts == expected
+    assert set(both.columns) >= {"theme", "type", "release", "source_file"}
