@@ -86,15 +86,25 @@ def _finish(df: DataFrame, version: int, extra: list[str]) -> DataFrame:
 
 def features_v1(labelled: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Version-1 matrix: 28 fixed features, category_simple and open."""
-    rows = row_features(feat.prepare_places(labelled), 1, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _kept_columns(row_features(feat.prepare_places(labelled), 1, as_of), 1, []).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
     return _finish(rows, 1, [])
 
 
+def _kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
+    """Only what the fits and the final matrix read, so the cached rows hold no JSON text."""
+    wanted = ["id", "label", "category_primary", "days_since_latest_update", "avg_days_since_update"]
+    wanted += FIXED_FEATURES[version] + list(extra)
+    present = list(dict.fromkeys(c for c in wanted if c in rows.columns))
+    return rows.select(*present)
+
+
 def _fit_and_transform(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
     # Three fits and the final projection read the same decoded rows.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _kept_columns(rows, version, extra).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
     rows = fitted.category_churn_risk(rows)
