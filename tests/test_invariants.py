@@ -128,3 +128,29 @@ def test_release_folder_layout(spark):
     }
     assert counts == expected
     assert set(both.columns) >= {"theme", "type", "release", "source_file"}
+
+
+def test_truth_set_caps_and_hand_rows(spark):
+    rel = releases.releases(spark, root())
+    hand = labels.labelled(spark, root())
+    truth = releases.build_truth(rel, "nyc", hand, caps={0: 40, 1: 90})
+    table = truth.table
+    sampled = {r["label"]: r["count"] for r in table.where(F.col("source_dataset") == "overture_nyc")
+               .groupBy("label").count().collect()}
+    before = {r["label"]: r["rows_before"] for r in truth.label_counts.collect()}
+    assert sampled == {0: min(40, before[0]), 1: min(90, before[1])}
+    assert table.where(F.col("source_dataset") == "season2").count() == hand.count()
+    blank = table.where(F.col("source_dataset") == "overture_nyc").where(
+        F.col("sources").isNotNull() | F.col("emails").isNotNull() | F.col("base_sources").isNotNull()
+    )
+    assert blank.count() == 0
+
+
+def test_provenance_counts_of_hand_rows(spark):
+    counts = {r["source_dataset"]: r for r in releases.provenance_counts(spark, root()).collect()}
+    hand = labels.labelled(spark, root())
+    assert counts["season2"]["rows_before"] == 2 * hand.count()
+    assert counts["season2"]["rows_after"] == hand.select("id").distinct().count()
+    tags = [t for t in counts if t != "all"]
+    assert counts["all"]["rows_before"] == sum(counts[t]["rows_before"] for t in tags)
+    assert counts["all"]["rows_after"] == sum(counts[t]["rows_after"] for t in tags)
