@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,9 +38,32 @@ from placepulse.sources.sinks import stage_table
 RANGE_BITS = 10
 
 # Fits run at most this many at a time, across all callers in the process:
-# every fit keeps its own cached training rows and tree state on the driver.
+# every fit keeps its own job and tree state on the driver, so the limit also
+# shrinks with a small driver heap (one slot per ~0.75 GB, at least two).
 FIT_THREADS = 8
-_FIT_SLOTS = threading.BoundedSemaphore(FIT_THREADS)
+GB_PER_FIT = 0.75
+_fit_slots: threading.BoundedSemaphore | None = None
+_slots_lock = threading.Lock()
+
+_UNITS = {"k": 1 / 2**20, "m": 1 / 2**10, "g": 1.0, "t": 2.0**10}
+
+
+def driver_heap_gb(spark: SparkSession) -> float:
+    """The configured driver heap in GB (Spark's default of 1g when unset)."""
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower().rstrip("b")
+    if text and text[-1] in _UNITS:
+        return float(text[:-1]) * _UNITS[text[-1]]
+    return float(text) / 1024
+
+
+def fit_slots(spark: SparkSession) -> threading.BoundedSemaphore:
+    """The process-wide semaphore bounding concurrent fits, sized on first use."""
+    global _fit_slots
+    with _slots_lock:
+        if _fit_slots is None:
+            slots = max(2, min(FIT_THREADS, int(driver_heap_gb(spark) / GB_PER_FIT)))
+            _fit_slots = threading.BoundedSemaphore(slots)
+        return _fit_slots
 
 
 # --- ranking, folds, weights -------------------------------------------------
@@ -225,7 +248,7 @@ def fit(train: DataFrame, spec: ModelSpec):
     Waits for one of the process-wide fit slots, so nested loops over
     models, versions and folds never run more fits at once than the limit.
     """
-    with _FIT_SLOTS:
+    with fit_slots(train.sparkSession):
         weighted, n = _weighted(train, spec)
         return spec.build(n).fit(weighted)
 
@@ -341,7 +364,7 @@ def undersampled_ensemble_scores(
 
     def one(b: int):
         bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open")
-        with _FIT_SLOTS:
+        with fit_slots(raw.sparkSession):
             return GBTClassifier(
                 maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open"
             ).fit(bag)

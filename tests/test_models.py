@@ -100,3 +100,9 @@ def test_balanced_bag_has_equal_classes(spark):
     bag = models.balanced_bag(df, 3, 42, "open")
     counts = {r["open"]: r["count"] for r in bag.groupBy("open").count().collect()}
     assert counts[0] == counts[1]
+
+
+def test_fit_slots_follow_the_driver_heap(spark):
+    assert models.driver_heap_gb(spark) >= 1.0
+    slots = models.fit_slots(spark)
+    assert slots is models.fit_slots(spark)
