@@ -146,11 +146,13 @@ class ModelSpec:
     params: dict = field(default_factory=dict)
 
 
-def _logistic(n_train: int, c: float = 1.0, max_iter: int = 2000) -> LogisticRegression:
+def _logistic(n_train: int, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-4) -> LogisticRegression:
     # Balanced weights sum to the number of training rows, so a penalty of
-    # 1 / (C * rows) gives the usual inverse-strength-C L2 objective.
+    # 1 / (C * rows) gives the usual inverse-strength-C L2 objective. The
+    # stopping tolerance is the customary 1e-4 of L-BFGS logistic solvers.
     return LogisticRegression(
         maxIter=max_iter,
+        tol=tol,
         regParam=1.0 / (c * max(n_train, 1)),
         elasticNetParam=0.0,
         standardization=False,
@@ -160,10 +162,13 @@ def _logistic(n_train: int, c: float = 1.0, max_iter: int = 2000) -> LogisticReg
     )
 
 
-def logistic_spec(c: float = 1.0, max_iter: int = 2000) -> ModelSpec:
+def logistic_spec(c: float = 1.0, max_iter: int = 2000, tol: float = 1e-4) -> ModelSpec:
     """Class-balanced L2 logistic regression with inverse strength C."""
     return ModelSpec(
-        "Logistic Regression", lambda n: _logistic(n, c, max_iter), True, {"C": c, "max_iter": max_iter}
+        "Logistic Regression",
+        lambda n: _logistic(n, c, max_iter, tol),
+        True,
+        {"C": c, "max_iter": max_iter, "tol": tol},
     )
 
 
