@@ -208,9 +208,15 @@ def features_v3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matrix_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, feature count, open share and conflict rate of each version's matrix.
+
+    The three versions fit independently, so their fits run side by side.
+    """
+    from placepulse.operators.models import run_parallel
+
+    built = run_parallel([lambda v=v: matrix(spark, root, v) for v in (1, 2, 3)], threads=3)
     out = None
-    for version in (1, 2, 3):
-        m = matrix(spark, root, version)
+    for version, m in zip((1, 2, 3), built):
         one = profile.matrix_summary(m, version, len(matrices.FIXED_FEATURES[version]))
         out = one if out is None else out.unionByName(one)
     return out

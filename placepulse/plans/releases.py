@@ -341,9 +341,13 @@ def build_truth(
     return TruthSet(table, counts)
 
 
-def city_truth_set(spark: SparkSession, root: str, city: str, stage: bool = True) -> DataFrame:
+def city_truth_set(
+    spark: SparkSession, root: str, city: str, stage: bool = True, pair: tuple[str, str] | None = None
+) -> DataFrame:
     """The written truth set of one city, hand labels included."""
-    truth = build_truth(releases(spark, root), city, tables.read_table(spark, root, LABELLED))
+    rel = releases(spark, root)
+    previous, current = pair or tables.latest_two_releases(rel)
+    truth = build_truth(rel, city, tables.read_table(spark, root, LABELLED), previous, current)
     return stage_table(spark, truth.table, f"truth-{city}") if stage else truth.table
 
 
@@ -359,8 +363,14 @@ class MergedTruth:
 
 
 def merged_truth(spark: SparkSession, root: str, cities: tuple[str, ...] = ("nyc", "sf")) -> MergedTruth:
-    """Truth sets of the cities (in order), and their merge to one row per id, both written."""
-    sets = [city_truth_set(spark, root, city) for city in cities]
+    """Truth sets of the cities (in order), and their merge to one row per id, both written.
+
+    The cities' truth sets are independent jobs and are written side by side.
+    """
+    from placepulse.operators.models import run_parallel
+
+    pair = tables.latest_two_releases(releases(spark, root))
+    sets = run_parallel([lambda c=c: city_truth_set(spark, root, c, pair=pair) for c in cities], threads=len(cities))
     merged = stage_table(spark, merge_cities(sets), "truth-merged")
     return MergedTruth(concat_truth_sets(sets), merged)
 
