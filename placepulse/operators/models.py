@@ -331,6 +331,8 @@ def model_summary(model, features: list[str], spec: ModelSpec, rows: int) -> lis
     if hasattr(model, "coefficients"):
         out += [(spec.name, f"coef:{f}", float(v)) for f, v in zip(features, model.coefficients.toArray())]
         out.append((spec.name, "intercept", float(model.intercept)))
+        if model.hasSummary:
+            out.append((spec.name, "iterations", float(model.summary.totalIterations)))
     if hasattr(model, "featureImportances"):
         out += [(spec.name, f"importance:{f}", float(v)) for f, v in zip(features, model.featureImportances.toArray())]
     if hasattr(model, "getNumTrees"):
