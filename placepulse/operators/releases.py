@@ -4,7 +4,10 @@ The diff is the one wide shuffle of the truth-set job: both releases are
 hash-partitioned on ``id``. It is written as a left outer join plus a left
 anti join instead of a full outer join, because adaptive execution can split
 a skewed partition on the preserved side of those joins but not of a full
-outer join; the two joins reuse the same two exchanges.
+outer join: an id repeated in a third of the rows then spreads over many
+tasks instead of one. The price is a second shuffle of the current release
+(and of the previous release's ids) for the anti join; at sf0.1 the two
+forms differ by well under a second.
 """
 
 from __future__ import annotations
