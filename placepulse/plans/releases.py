@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,7 +329,9 @@ def build_truth(
         previous, current = tables.latest_two_releases(releases_df)
     prev_rows = tables.release_rows(releases_df, previous).where(bbox_inside(box))
     curr_rows = tables.release_rows(releases_df, current).where(bbox_inside(box))
-    labelled = status_label(snapshot_diff(prev_rows, curr_rows))
+    # The labelled pairs feed one top-k per label and the class counts; keep
+    # them so the diff join runs once.
+    labelled = status_label(snapshot_diff(prev_rows, curr_rows)).persist(StorageLevel.MEMORY_AND_DISK)
     sampled = class_capped_sample(labelled, caps or DEFAULT_CAPS, seed)
     tagged = tag_provenance(sampled, f"overture_{city}", blank_sources)
     encoded = encode_nested(tagged, [*ENCODED_COLUMNS, *[f"base_{c}" for c in ENCODED_COLUMNS]])

@@ -106,3 +106,42 @@ def test_fit_slots_follow_the_driver_heap(spark):
     assert models.driver_heap_gb(spark) >= 1.0
     slots = models.fit_slots(spark)
     assert slots is models.fit_slots(spark)
+
+
+def test_fit_report_describes_the_model(spark):
+    import os
+
+    from placepulse.plans import training
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    report = training.fit_report(spark, root, models.logistic_spec(), 3)
+    params = {r["parameter"]: r["value"] for r in report.collect()}
+    assert params["rows"] > 0 and "intercept" in params and "iterations" in params
+    assert any(p.startswith("coef:cat_") for p in params)
+
+
+def test_size_choice_prefers_the_smallest_best():
+    from placepulse.plans import training
+
+    assert training.choose_size([(10, 0.66), (15, 0.68), (20, 0.68), (25, 0.67)]) == 15
+
+
+def test_selected_matrix_keeps_top_features_or_all(spark):
+    from placepulse.plans import training
+
+    df = spark.createDataFrame([("a", 1.0, 2.0, 3.0, 1)], "id string, f1 double, f2 double, f3 double, open int")
+    ranking = ["f2", "f1", "f3"]
+    cut = training.select_features_from(df, ranking, [(1, 0.6), (2, 0.7), (3, 0.65)])
+    assert cut.columns == ["id", "f2", "f1", "open"]
+    whole = training.select_features_from(df, ranking, [(1, 0.6), (2, 0.6), (3, 0.7)])
+    assert whole.columns == ["id", "f2", "f1", "f3", "open"]
+
+
+def test_bagged_stumps_score_every_test_row(spark):
+    df = planted(spark, n=200)
+    train = df.where(F.col("id") < "r150")
+    test = df.where(F.col("id") >= "r150")
+    scored = models.undersampled_ensemble_scores(train, test, ["x1", "x2"], bags=3, trees=5)
+    rows = scored.collect()
+    assert len(rows) == test.count()
+    assert all(0.0 <= r["p_open"] <= 1.0 for r in rows)
