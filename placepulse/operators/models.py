@@ -292,7 +292,10 @@ def out_of_fold_scores(
     """
     base = folds if folds is not None else stratified_folds(matrix, k, seed, "open")
     data = assemble(base.select("id", "fold", "open", *[F.col(f"`{c}`") for c in features]), features)
-    data = data.select("id", "fold", "open", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # A reliable checkpoint in the shared folder: every tree-level job of the
+    # fits ships a short lineage (not the whole feature plan) to its tasks,
+    # and a lost executor re-reads the files instead of recomputing features.
+    data = data.select("id", "fold", "open", "features").checkpoint(eager=True)
 
     def one(f: int) -> DataFrame:
         model = fit(data.where(F.col("fold") != f), spec)
@@ -311,17 +314,14 @@ def out_of_fold_scores(
         "p_open",
         (F.col("p_open") > F.lit(0.5)).cast("int").alias("prediction"),
     )
-    # Writing the scores right away cuts the lineage back to the training
-    # rows, which can then be released.
-    stored = stage_table(scored.sparkSession, scored, f"oof-v{version}-{spec.name.replace(' ', '-').lower()}")
-    data.unpersist()
-    return stored
+    # Writing the scores right away cuts the lineage back to the training rows.
+    return stage_table(scored.sparkSession, scored, f"oof-v{version}-{spec.name.replace(' ', '-').lower()}")
 
 
 def fit_full(matrix: DataFrame, features: list[str], spec: ModelSpec):
-    """Fit ``spec`` on every row of a matrix."""
+    """Fit ``spec`` on every row of a matrix (checkpointed first, as for the folds)."""
     data = assemble(matrix.select("open", *[F.col(f"`{c}`") for c in features]), features)
-    return fit(data.select("features", "open"), spec)
+    return fit(data.select("features", "open").checkpoint(eager=True), spec)
 
 
 def model_summary(model, features: list[str], spec: ModelSpec, rows: int) -> list[tuple]:
