@@ -370,7 +370,7 @@ def undersampled_ensemble_scores(
     target = assemble(score.select("id", "open", *[F.col(f"`{c}`") for c in features]), features)
 
     def one(b: int):
-        bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open")
+        bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open").checkpoint(eager=True)
         with fit_slots(raw.sparkSession):
             return GBTClassifier(
                 maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open"
