@@ -399,3 +399,38 @@ def release_to_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     m = matrices.features_v3(merged, None, carry=["source_dataset"])
     stored = stage_table(spark, matrices.one_hot_columns(m, 3, keep_category=True), "features-merged-v3")
     return stored.select("id", *matrices.V3_FEATURES, "category_simple", "open", "source_dataset")
+
+
+def closure_rates_by_release_pair(
+    spark: SparkSession, root: str, min_pairs: int = MIN_CATEGORY_PAIRS
+) -> DataFrame:
+    """Closed share per category for every pair of consecutive releases, oldest first.
+
+    The same pairing, labels and category rule as ``closure_rate_by_category``,
+    repeated over each consecutive (previous, current) pair of release names
+    in text order, so a category's closure rate can be followed over time.
+    """
+    rel = releases(spark, root)
+    names = tables.release_values(rel)
+    if len(names) < 2:
+        raise ValueError(f"need at least two releases, found {len(names)}: {names}")
+    out = None
+    for previous, current in zip(names, names[1:]):
+        pairs = status_label(
+            snapshot_diff(tables.release_rows(rel, previous), tables.release_rows(rel, current))
+        ).select(pair_category().alias("category"), "label")
+        rates = (
+            pairs.where(F.col("category").isNotNull())
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("places"), F.avg("label").alias("_open"))
+            .where(F.col("places") >= min_pairs)
+            .select(
+                F.lit(previous).alias("previous_release"),
+                F.lit(current).alias("current_release"),
+                "category",
+                "places",
+                (F.lit(1.0) - F.col("_open")).alias("churn_risk"),
+            )
+        )
+        out = rates if out is None else out.unionByName(rates)
+    return out
