@@ -39,27 +39,30 @@ def lookup_place(df: DataFrame, place_id: str, release: str) -> DataFrame:
     return release_rows(df, release).where(F.col("id") == F.lit(place_id)).select("id", "geometry")
 
 
-def snapshot_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
+def snapshot_diff(previous: DataFrame, current: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Pair previous and current rows by id (full outer semantics).
 
     Every matching pair of rows is one row (repeats multiply); an unmatched
     row gives one row. Carried columns take the current value, else the
     previous one; confidence and operating_status are current only;
     ``in_current`` marks pairs with a current row; ``base_<column>`` holds
-    the previous values. Null ids are dropped.
+    the previous values. Null ids are dropped. ``by`` names extra key
+    columns present on both sides (for example a release-pair index), so
+    several diffs run as one join; they lead the output.
     """
+    keys = [*(by or []), "id"]
     prev_cols = [c for c in BASE if c in previous.columns]
     curr_cols = [c for c in set(BASE) | {"operating_status"} if c in current.columns]
     p = previous.where(F.col("id").isNotNull()).select(
-        "id", *[F.col(c).alias(f"_p_{c}") for c in prev_cols], F.lit(1).alias("_p_present")
+        *keys, *[F.col(c).alias(f"_p_{c}") for c in prev_cols], F.lit(1).alias("_p_present")
     )
     c = current.where(F.col("id").isNotNull()).select(
-        "id", *[F.col(x).alias(f"_c_{x}") for x in curr_cols], F.lit(1).alias("_c_present")
+        *keys, *[F.col(x).alias(f"_c_{x}") for x in curr_cols], F.lit(1).alias("_c_present")
     )
-    kept_or_vanished = p.join(c, "id", "left")
-    new = c.join(p, "id", "left_anti")
+    kept_or_vanished = p.join(c, keys, "left")
+    new = c.join(p, keys, "left_anti")
     for name in p.columns:
-        if name != "id":
+        if name not in keys:
             new = new.withColumn(name, F.lit(None).cast(p.schema[name].dataType))
     paired = kept_or_vanished.unionByName(new)
 
@@ -69,7 +72,7 @@ def snapshot_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
     def prv(name: str):
         return F.col(f"_p_{name}") if f"_p_{name}" in paired.columns else F.lit(None)
 
-    out = [F.col("id")]
+    out = [F.col(k) for k in keys]
     for name in ["names", "categories"]:
         out.append(F.coalesce(cur(name), prv(name)).alias(name))
     out.append(cur("confidence").alias("confidence"))

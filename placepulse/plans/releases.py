@@ -407,30 +407,35 @@ def closure_rates_by_release_pair(
     """Closed share per category for every pair of consecutive releases, oldest first.
 
     The same pairing, labels and category rule as ``closure_rate_by_category``,
-    repeated over each consecutive (previous, current) pair of release names
-    in text order, so a category's closure rate can be followed over time.
+    over each consecutive (previous, current) pair of release names in text
+    order, so a category's closure rate can be followed over time. Every row
+    is keyed by the step it opens (as previous) and the step it closes (as
+    current), and one join on (step, id) pairs all releases at once: the
+    table is shuffled once however many releases it holds.
     """
     rel = releases(spark, root)
     names = tables.release_values(rel)
     if len(names) < 2:
         raise ValueError(f"need at least two releases, found {len(names)}: {names}")
-    out = None
-    for previous, current in zip(names, names[1:]):
-        pairs = status_label(
-            snapshot_diff(tables.release_rows(rel, previous), tables.release_rows(rel, current))
-        ).select(pair_category().alias("category"), "label")
-        rates = (
-            pairs.where(F.col("category").isNotNull())
-            .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("places"), F.avg("label").alias("_open"))
-            .where(F.col("places") >= min_pairs)
-            .select(
-                F.lit(previous).alias("previous_release"),
-                F.lit(current).alias("current_release"),
-                "category",
-                "places",
-                (F.lit(1.0) - F.col("_open")).alias("churn_risk"),
-            )
-        )
-        out = rates if out is None else out.unionByName(rates)
-    return out
+    steps = spark.createDataFrame(
+        [(name, i) for i, name in enumerate(names)], "release string, _position int"
+    )
+    positioned = rel.join(F.broadcast(steps), "release")
+    last = len(names) - 1
+    previous = positioned.where(F.col("_position") < last).withColumn("_step", F.col("_position"))
+    current = positioned.where(F.col("_position") > 0).withColumn("_step", F.col("_position") - 1)
+    pairs = status_label(snapshot_diff(previous, current, by=["_step"])).select(
+        "_step", pair_category().alias("category"), "label"
+    )
+    rates = (
+        pairs.where(F.col("category").isNotNull())
+        .groupBy("_step", "category")
+        .agg(F.count(F.lit(1)).alias("places"), F.avg("label").alias("_open"))
+        .where(F.col("places") >= min_pairs)
+    )
+    labels_of = spark.createDataFrame(
+        [(i, names[i], names[i + 1]) for i in range(last)], "_step int, previous_release string, current_release string"
+    )
+    return rates.join(F.broadcast(labels_of), "_step").select(
+        "previous_release", "current_release", "category", "places", (F.lit(1.0) - F.col("_open")).alias("churn_risk")
+    )
