@@ -19,7 +19,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -366,18 +365,19 @@ def undersampled_ensemble_scores(
     ``train`` and ``score`` hold id, open and the features. The result has
     id, open and p_open for the rows of ``score``.
     """
-    raw = train.select("id", "open", *[F.col(f"`{c}`") for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed once per call: the bags are cheap filters over these files,
+    # and every fit ships a short lineage to its tasks.
+    raw = train.select("id", "open", *[F.col(f"`{c}`") for c in features]).checkpoint(eager=True)
     target = assemble(score.select("id", "open", *[F.col(f"`{c}`") for c in features]), features)
 
     def one(b: int):
-        bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open").checkpoint(eager=True)
+        bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open")
         with fit_slots(raw.sparkSession):
             return GBTClassifier(
                 maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open"
             ).fit(bag)
 
     models = run_parallel([lambda b=b: one(b) for b in range(bags)])
-    raw.unpersist()
     probs = [
         vector_to_array(F.col(f"_p{b}")).getItem(1)
         for b in range(bags)
