@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from placepulse.operators.fitted import join_lookup
-from placepulse.sources.sinks import stage_table
+from placepulse.sources.sinks import checkpointed, stage_table
 
 # Hash ranges used to rank rows within a class: 2 ** RANGE_BITS ranges.
 RANGE_BITS = 10
@@ -294,7 +294,7 @@ def out_of_fold_scores(
     # A reliable checkpoint in the shared folder: every tree-level job of the
     # fits ships a short lineage (not the whole feature plan) to its tasks,
     # and a lost executor re-reads the files instead of recomputing features.
-    data = data.select("id", "fold", "open", "features").checkpoint(eager=True)
+    data = checkpointed(data.select("id", "fold", "open", "features"))
 
     def one(f: int) -> DataFrame:
         model = fit(data.where(F.col("fold") != f), spec)
@@ -320,7 +320,7 @@ def out_of_fold_scores(
 def fit_full(matrix: DataFrame, features: list[str], spec: ModelSpec):
     """Fit ``spec`` on every row of a matrix (checkpointed first, as for the folds)."""
     data = assemble(matrix.select("open", *[F.col(f"`{c}`") for c in features]), features)
-    return fit(data.select("features", "open").checkpoint(eager=True), spec)
+    return fit(checkpointed(data.select("features", "open")), spec)
 
 
 def model_summary(model, features: list[str], spec: ModelSpec, rows: int) -> list[tuple]:
@@ -367,7 +367,7 @@ def undersampled_ensemble_scores(
     """
     # Checkpointed once per call: the bags are cheap filters over these files,
     # and every fit ships a short lineage to its tasks.
-    raw = train.select("id", "open", *[F.col(f"`{c}`") for c in features]).checkpoint(eager=True)
+    raw = checkpointed(train.select("id", "open", *[F.col(f"`{c}`") for c in features]))
     target = assemble(score.select("id", "open", *[F.col(f"`{c}`") for c in features]), features)
 
     def one(b: int):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placepulse.session import new_table_path
+from placepulse.session import new_table_path, shared_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -24,3 +24,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back."""
     return write_table(df, new_table_path(spark, name))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed (eagerly) into the session's shared checkpoint folder.
+
+    Makes sure a checkpoint folder is registered first, so a session without
+    ``spark.checkpoint.dir`` (a local run) still works.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
