@@ -60,9 +60,10 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and written tables that every executor can reach.
 
-    Uses the folder named by ``spark.checkpoint.dir``. Only when the session
-    has none (a local run or a test) does it create a fresh private folder
-    and register it as the checkpoint directory.
+    Uses the folder named by ``spark.checkpoint.dir``. Only a local session
+    without one (a single-machine run or a test) gets a fresh private folder,
+    registered as the checkpoint directory; on a cluster a missing setting is
+    an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -72,6 +73,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        # A machine-local folder is invisible to other executors.
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="placepulse-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
