@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placepulse.functions.geo import bbox_inside, city_box
-from placepulse.sources.tables import latest_two_releases, release_rows
+from placepulse.sources.tables import release_rows
 
 # Values the diff carries: current value, else previous.
 CARRIED = ["names", "categories", "websites", "socials", "emails", "phones", "brand", "addresses", "sources"]
@@ -84,16 +84,6 @@ def snapshot_diff(previous: DataFrame, current: DataFrame, by: list[str] | None
     return paired.select(*out)
 
 
-def diff_latest_releases(releases: DataFrame, box: str | None = None) -> DataFrame:
-    """snapshot_diff of the two newest releases, optionally both cut to a city box."""
-    previous, current = latest_two_releases(releases)
-    prev_rows = release_rows(releases, previous)
-    curr_rows = release_rows(releases, current)
-    if box is not None:
-        prev_rows, curr_rows = bbox_filter(prev_rows, box), bbox_filter(curr_rows, box)
-    return snapshot_diff(prev_rows, curr_rows)
-
-
 def status_label(diff: DataFrame) -> DataFrame:
     """label 0 when the place vanished or its current status is exactly 'closed', else 1.
 
