@@ -439,3 +439,28 @@ def closure_rates_by_release_pair(
     return rates.join(F.broadcast(labels_of), "_step").select(
         "previous_release", "current_release", "category", "places", (F.lit(1.0) - F.col("_open")).alias("churn_risk")
     )
+
+
+def closure_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Closed share of the places each provenance dataset listed in the previous release.
+
+    Pairs and labels as ``closure_rate_by_category``; only pairs with a
+    previous row count. A pair counts once for every distinct dataset name
+    among its previous sources, names lower-cased with outer spaces removed
+    (blank names skipped), so ``MSFT`` and ``msft`` are one source while
+    ``microsoft_maps`` stays its own. One aggregation keyed by dataset, with
+    partial aggregation before the shuffle.
+    """
+    pairs = status_label(latest_diff(spark, root)).where(F.col("base_sources").isNotNull())
+    names = F.array_distinct(
+        F.filter(
+            F.transform("base_sources", lambda s: F.lower(F.trim(s.getField("dataset")))),
+            lambda d: d.isNotNull() & (d != F.lit("")),
+        )
+    )
+    listed = pairs.select(F.explode(names).alias("dataset"), "label")
+    return listed.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count_if(F.col("label") == 0).alias("closed"),
+        (F.lit(1.0) - F.avg("label")).alias("churn_risk"),
+    )
