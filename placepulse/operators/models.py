@@ -38,9 +38,11 @@ RANGE_BITS = 10
 
 # Fits run at most this many at a time, across all callers in the process:
 # every fit keeps its own job and tree state on the driver, so the limit also
-# shrinks with a small driver heap (one slot per ~0.75 GB, at least two).
+# shrinks with a very small driver heap. Eight 150-tree fits on checkpointed
+# rows used about 0.25 GB of a 1 GB heap; thirty unbounded fits on uncut
+# lineage ran out of it.
 FIT_THREADS = 8
-GB_PER_FIT = 0.75
+GB_PER_FIT = 0.125
 _fit_slots: threading.BoundedSemaphore | None = None
 _slots_lock = threading.Lock()
 
