@@ -131,7 +131,13 @@ def segment_columns(m: DataFrame) -> DataFrame:
     )
 
 
-def experiment_suite(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+def experiment_suite(
+    spark: SparkSession,
+    root: str,
+    k: int = 5,
+    seed: int = 42,
+    specs: list[models.ModelSpec] | None = None,
+) -> DataFrame:
     """Cross-validate three models on versions 2 and 3, refine labels, and re-score.
 
     Steps: build and store both matrices; score all models on both with
@@ -142,7 +148,7 @@ def experiment_suite(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
     version are computed from the stored scores and kept as written tables
     next to them.
     """
-    specs = [make() for make in SUITE_MODELS]
+    specs = specs or [make() for make in SUITE_MODELS]
     v2 = stored_matrix(spark, root, 2)
     v3 = stored_matrix(spark, root, 3)
     v2_scores, v3_scores = models.run_parallel(

@@ -145,3 +145,26 @@ def test_bagged_stumps_score_every_test_row(spark):
     rows = scored.collect()
     assert len(rows) == test.count()
     assert all(0.0 <= r["p_open"] <= 1.0 for r in rows)
+
+
+def test_experiment_suite_laws(spark):
+    import os
+
+    from placepulse.plans import labels, training
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    specs = [
+        models.balanced_boosting_spec(trees=3, depth=3),
+        models.plain_boosting_spec(trees=3, depth=3),
+        models.logistic_spec(max_iter=50),
+    ]
+    out = training.experiment_suite(spark, root, specs=specs).collect()
+    labelled = labels.matrix(spark, root, 3).count()
+    baseline = {(r["version"], r["model"]): r["rows"] for r in out if r["stage"] == "baseline"}
+    refined = {r["model"]: r["rows"] for r in out if r["stage"] == "refined"}
+    assert set(baseline) == {(v, s.name) for v in (2, 3) for s in specs}
+    assert all(n == labelled for n in baseline.values())
+    assert len(set(refined.values())) == 1 and next(iter(refined.values())) <= labelled
+    for r in out:
+        for metric in ("balanced_accuracy", "macro_f1", "closed_precision", "closed_recall"):
+            assert 0.0 <= r[metric] <= 1.0
