@@ -8,13 +8,14 @@ from placepulse.session import new_table_path, shared_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return a DataFrame reading it back.
+    """Write a new Parquet table at ``path`` and return a DataFrame reading it back.
 
-    Reading back cuts the lineage: later stages start from the stored files,
-    so a lost executor costs a re-read, not a recomputation of every stage
-    before it.
+    An existing path is an error, never replaced: the library deletes
+    nothing it did not create itself. Reading back cuts the lineage: later
+    stages start from the stored files, so a lost executor costs a re-read,
+    not a recomputation of every stage before it.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -154,3 +154,18 @@ def test_provenance_counts_of_hand_rows(spark):
     tags = [t for t in counts if t != "all"]
     assert counts["all"]["rows_before"] == sum(counts[t]["rows_before"] for t in tags)
     assert counts["all"]["rows_after"] == sum(counts[t]["rows_after"] for t in tags)
+
+
+def test_written_tables_never_replace_existing_paths(spark):
+    import tempfile
+
+    from placepulse.sources.sinks import write_table
+
+    target = os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "t")
+    df = spark.range(3)
+    assert write_table(df, target).count() == 3
+    try:
+        write_table(df, target)
+    except Exception:
+        return
+    raise AssertionError("an existing table must not be replaced")
