@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Model fits run tens of thousands of small jobs; a regular driver GC lets
+    # the context cleaner drop their finished broadcasts and shuffle files.
+    "spark.cleaner.periodicGC.interval": "5min",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
