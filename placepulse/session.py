@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     # Model fits run tens of thousands of small jobs; a regular driver GC lets
     # the context cleaner drop their finished broadcasts and shuffle files.
     "spark.cleaner.periodicGC.interval": "5min",
+    "spark.cleaner.referenceTracking.blocking": "false",
     # Keep the driver's record of finished work small: feature plans are
     # large, and thousands of retained jobs and plans fill the heap.
     "spark.ui.retainedJobs": "200",
