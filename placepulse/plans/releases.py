@@ -304,6 +304,7 @@ class TruthSet:
 
     table: DataFrame
     label_counts: DataFrame
+    pairs: DataFrame
 
 
 def build_truth(
@@ -341,7 +342,7 @@ def build_truth(
     before = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows_before"))
     after = sampled.groupBy("label").agg(F.count(F.lit(1)).alias("rows_after"))
     counts = before.join(after, "label", "full_outer")
-    return TruthSet(table, counts)
+    return TruthSet(table, counts, labelled)
 
 
 def city_truth_set(
@@ -351,7 +352,12 @@ def city_truth_set(
     rel = releases(spark, root)
     previous, current = pair or tables.latest_two_releases(rel)
     truth = build_truth(rel, city, tables.read_table(spark, root, LABELLED), previous, current)
-    return stage_table(spark, truth.table, f"truth-{city}") if stage else truth.table
+    if not stage:
+        return truth.table
+    stored = stage_table(spark, truth.table, f"truth-{city}")
+    # The written table no longer needs the cached pairs.
+    truth.pairs.unpersist()
+    return stored
 
 
 def build_truth_set(spark: SparkSession, root: str, city: str = "nyc") -> DataFrame:
