@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,25 +68,19 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and written tables that every executor can reach.
 
-    Uses the folder named by ``spark.checkpoint.dir``. Only a local session
-    without one (a single-machine run or a test) gets a fresh private folder,
-    registered as the checkpoint directory; on a cluster a missing setting is
-    an error.
+    Uses the folder named by ``spark.checkpoint.dir``; a session without one
+    uses a folder under ``spark.sql.warehouse.dir``, which executors share as
+    well, and registers it as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        # A machine-local folder is invisible to other executors.
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="placepulse-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir"), "placepulse-shared"
+    )
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:

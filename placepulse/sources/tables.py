@@ -30,11 +30,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_places(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet place table with the schema stored in the file.
 
-    Raises ``FileNotFoundError`` when the path does not exist, as a job that
-    silently read nothing would report wrong counts.
+    Spark resolves the path against the cluster's default file system and
+    raises an ``AnalysisException`` when nothing is there.
     """
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(path)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -23,7 +24,10 @@ def spark():
         app_name="placepulse-tests",
         master="local[*]",
         shuffle_partitions=8,
-        extra_conf={"spark.driver.memory": "8g"},
+        extra_conf={
+            "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="placepulse-warehouse-"),
+        },
     )
     yield session
 
