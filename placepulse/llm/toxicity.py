@@ -12,6 +12,7 @@ text; a penalty on the absolute weights leaves few words with any weight.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -59,8 +60,9 @@ class _Texts:
     """Word presence of some texts as a sparse matrix: one entry per text and word."""
 
     def __init__(self, texts: list[set[str]], places: dict[str, int]):
-        entries = [(i, places[w]) for i, words in enumerate(texts) for w in words if w in places]
-        self.rows, self.columns = np.array(entries, dtype=np.int64).reshape(-1, 2).T
+        held = [np.array([places[w] for w in words if w in places], dtype=np.int32) for words in texts]
+        self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(h) for h in held])
+        self.columns = np.concatenate([np.empty(0, dtype=np.int32), *held])
         self.size = len(texts)
 
     def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
@@ -126,7 +128,8 @@ def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[set[str]]:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = map_rows(rows, f"doc_id {kind}, words array<string>", words).orderBy("doc_id").toLocalIterator()
-    return [set(r.words) for r in found]
+    # Interned, so that texts share the words that they have in common.
+    return [set(map(sys.intern, r.words)) for r in found]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
