@@ -2,8 +2,8 @@
 
 Each fit is one aggregation whose result is bounded by the number of
 categories (or is a single row of moments), never by the number of places.
-The transform side joins the fitted table back with a broadcast only after
-its size has been checked, and falls back to a shuffle join beyond that.
+The transform side joins the fitted table back; Spark picks a broadcast or a
+shuffle by its size.
 """
 
 from __future__ import annotations
@@ -11,33 +11,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest fitted table joined by broadcast; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fitted lookup table, broadcasting it only when its row count is small.
-
-    The lookup is persisted so that counting it and joining it compute the
-    aggregation once.
-    """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lookup.count()
-    side = F.broadcast(lookup) if rows <= max_rows else lookup
-    return df.join(side, on, how)
-
-
 def top_categories(df: DataFrame, k: int = 20, category: str = "category_primary") -> DataFrame:
     """The k most frequent non-null categories, ties by name; ``unknown`` removed after.
 
@@ -86,7 +63,6 @@ def fit_churn_rates(
         .agg(F.count(F.col(label)).alias("_labelled"), F.avg(F.col(label)).alias("_mean"))
         .where(F.col("_labelled") >= min_count)
         .select(category, (F.lit(1.0) - F.col("_mean")).alias("category_churn_risk"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     median = rates.agg(F.median("category_churn_risk").alias("m")).first()["m"]
     return ChurnRates(rates, median)
@@ -94,7 +70,7 @@ def fit_churn_rates(
 
 def apply_churn_rates(df: DataFrame, fitted: ChurnRates, category: str = "category_primary") -> DataFrame:
     """Add category_churn_risk: the category's rate, else the median of rates."""
-    joined = join_lookup(df, fitted.rates, category, "left")
+    joined = df.join(fitted.rates, category, "left")
     fallback = F.lit(fitted.median).cast("double")
     return joined.withColumn(
         "category_churn_risk", F.coalesce(F.col("category_churn_risk"), fallback)

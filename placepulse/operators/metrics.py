@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from placepulse.operators.fitted import join_lookup
 
 # Order in which models win ties for "best model".
 MODEL_ORDER = ["CatBoost", "XGBoost", "Logistic Regression"]
@@ -98,8 +97,12 @@ def roc_auc(df: DataFrame, by: list[str], score: str = "p_open", truth: str = "o
             F.count_if(F.col(truth) == 1).alias("_pos"),
             F.count_if(F.col(truth) == 0).alias("_neg"),
         )
-        .withColumn("_b", F.least(F.greatest(F.floor(F.col("_s") * AUC_BUCKETS), F.lit(0)), F.lit(AUC_BUCKETS - 1)).cast("int"))
     )
+    # Scores may crowd near 0 and 1, so the ranges are cut at quantiles.
+    cuts = [i / AUC_BUCKETS for i in range(1, AUC_BUCKETS)]
+    bounds = scores.groupBy(*by).agg(F.percentile_approx("_s", cuts).alias("_bounds"))
+    scores = scores.join(bounds, by).withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_s"))))
+    scores = scores.drop("_bounds")
     per_bucket = scores.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     offsets = per_bucket.withColumn(
         "_offset",
@@ -116,7 +119,7 @@ def roc_auc(df: DataFrame, by: list[str], score: str = "p_open", truth: str = "o
         ),
         F.lit(0),
     )
-    ranked = join_lookup(scores.withColumn("_local", local), offsets, [*by, "_b"], "inner")
+    ranked = scores.withColumn("_local", local).join(offsets, [*by, "_b"])
     below = F.col("_offset") + F.col("_local")
     return ranked.groupBy(*by).agg(
         F.sum(F.col("_pos") * (below.cast("double") + F.col("_neg") / F.lit(2.0))).alias("_u"),
@@ -235,7 +238,7 @@ def churn_segment_accuracy(df: DataFrame, by: list[str] | None = None) -> DataFr
     """
     by = by or ["version", "model"]
     medians = df.groupBy(*by).agg(F.median("category_churn_risk").alias("risk_median"))
-    rows = join_lookup(df, medians, by, "inner")
+    rows = df.join(medians, by)
     high_seg = F.col("category_churn_risk") >= F.col("risk_median")
     high = segment_accuracy(rows, by, high_seg, "high")
     low = segment_accuracy(rows, by, ~F.coalesce(high_seg, F.lit(False)), "low")

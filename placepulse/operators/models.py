@@ -1,22 +1,18 @@
-"""Folds, class weights, classifiers and out-of-fold scoring on Spark MLlib.
-
-Training is distributed by MLlib; the Python side only loops over folds,
-models and bags, and runs independent fits concurrently from a small thread
-pool (Spark schedules their jobs side by side, as MLlib's own
-cross-validator does with its ``parallelism`` setting). Only model
-parameters and per-class counts reach the driver.
-
-Fold assignment and undersampling rank rows inside each class by a seeded
-hash. A window partitioned by the label alone would put a whole class in
-one task, so ranks are computed per (class, hash range) and shifted by the
-row counts of the lower ranges, a table of at most a few thousand rows.
+"""Folds, class weights and classifiers on Spark MLlib.
+
+Training is distributed by MLlib, for one model on a table of any size; only
+model parameters and per-class counts reach the driver. Cross-validation, with
+many small fits, is in ``crossval``.
+
+Fold assignment ranks rows inside each class by a seeded hash. A window
+partitioned by the label alone would put a whole class in one task, so ranks
+are computed per (class, hash range) and shifted by the row counts of the
+lower ranges, a table of at most a few thousand rows.
 """
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
@@ -25,64 +21,26 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from placepulse.operators.fitted import join_lookup
-from placepulse.sources.sinks import checkpointed, stage_table
+from placepulse.sources.sinks import checkpointed
 
 # Hash ranges used to rank rows within a class: 2 ** RANGE_BITS ranges.
 RANGE_BITS = 10
 
-# Fits run at most this many at a time, across all callers in the process:
-# every fit keeps its own job and tree state on the driver, so the limit also
-# shrinks with a very small driver heap. Eight 150-tree fits on checkpointed
-# rows used about 0.25 GB of a 1 GB heap; thirty unbounded fits on uncut
-# lineage ran out of it.
-FIT_THREADS = 8
-GB_PER_FIT = 0.125
-_fit_slots: threading.BoundedSemaphore | None = None
-_slots_lock = threading.Lock()
-
-_UNITS = {"k": 1 / 2**20, "m": 1 / 2**10, "g": 1.0, "t": 2.0**10}
-
-
-def driver_heap_gb(spark: SparkSession) -> float:
-    """The configured driver heap in GB (Spark's default of 1g when unset)."""
-    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower().rstrip("b")
-    if text and text[-1] in _UNITS:
-        return float(text[:-1]) * _UNITS[text[-1]]
-    return float(text) / 1024
-
-
-def fit_slots(spark: SparkSession) -> threading.BoundedSemaphore:
-    """The process-wide semaphore bounding concurrent fits, sized on first use."""
-    global _fit_slots
-    with _slots_lock:
-        if _fit_slots is None:
-            slots = max(2, min(FIT_THREADS, int(driver_heap_gb(spark) / GB_PER_FIT)))
-            _fit_slots = threading.BoundedSemaphore(slots)
-        return _fit_slots
-
-
 # --- ranking, folds, weights -------------------------------------------------
 
 
-def row_hash(df: DataFrame, seed: int, salt: Column | None = None) -> Column:
-    """A seeded 64-bit hash of every column of the row (and an optional salt)."""
-    parts = [F.lit(seed)] + ([salt] if salt is not None else []) + [F.col(f"`{c}`") for c in df.columns]
-    return F.xxhash64(*parts)
-
-
-def hash_rank(df: DataFrame, by: str, seed: int, salt: Column | None = None, id_col: str = "id") -> DataFrame:
-    """Add ``_rank`` (1, 2, ...) within each value of ``by``, in seeded hash order.
+def hash_rank(df: DataFrame, by: str, seed: int) -> DataFrame:
+    """Add ``_rank`` (1, 2, ...) within each value of ``by``, in the order of a seeded hash.
 
-    Equal hashes fall back to ``id`` order; exact repeats of a row are ranked
-    one after the other in any order, which cannot change the result.
+    The hash covers every column but ``by``, so it does not depend on the
+    label. Exact repeats of a row are ranked one after the other in any order,
+    which cannot change the result.
     """
-    h = row_hash(df, seed, salt)
+    h = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns if c != by])
     keyed = df.withColumns({"_h": h, "_range": F.shiftright(h, 64 - RANGE_BITS)})
     sizes = keyed.groupBy(by, "_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
@@ -94,8 +52,8 @@ def hash_rank(df: DataFrame, by: str, seed: int, salt: Column | None = None, id_
             F.lit(0),
         ),
     ).drop("_n")
-    local = F.row_number().over(Window.partitionBy(by, "_range").orderBy("_h", id_col))
-    ranked = join_lookup(keyed.withColumn("_local", local), offsets, [by, "_range"], "inner")
+    local = F.row_number().over(Window.partitionBy(by, "_range").orderBy("_h"))
+    ranked = keyed.withColumn("_local", local).join(offsets, [by, "_range"])
     return ranked.withColumn("_rank", F.col("_offset") + F.col("_local")).drop(
         "_h", "_range", "_offset", "_local"
     )
@@ -249,74 +207,9 @@ def _weighted(train: DataFrame, spec: ModelSpec) -> tuple[DataFrame, int]:
 
 
 def fit(train: DataFrame, spec: ModelSpec):
-    """Fit ``spec`` on an assembled table (features, open).
-
-    Waits for one of the process-wide fit slots, so nested loops over
-    models, versions and folds never run more fits at once than the limit.
-    """
-    with fit_slots(train.sparkSession):
-        weighted, n = _weighted(train, spec)
-        return spec.build(n).fit(weighted)
-
-
-def p_open(model, rows: DataFrame) -> DataFrame:
-    """Score assembled rows: add p_open (probability of class 1)."""
-    scored = model.transform(rows)
-    return scored.withColumn("p_open", vector_to_array(F.col("probability")).getItem(1)).drop(
-        "rawPrediction", "probability", "prediction"
-    )
-
-
-def run_parallel(tasks: list[Callable[[], object]], threads: int = FIT_THREADS) -> list:
-    """Run independent Spark actions side by side; results in task order."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
-def out_of_fold_scores(
-    matrix: DataFrame,
-    features: list[str],
-    spec: ModelSpec,
-    version: int,
-    k: int = 5,
-    seed: int = 42,
-    folds: DataFrame | None = None,
-) -> DataFrame:
-    """Score every row by the model of the fold that did not train on it.
-
-    ``matrix`` holds id, the features and open; ``folds`` may carry a
-    ready ``fold`` column (the matrix itself then). Each fold's model is fit
-    on the other folds' rows only; fits run concurrently. Output: id,
-    version, model, fold, open, p_open, prediction (p_open > 0.5).
-    """
-    base = folds if folds is not None else stratified_folds(matrix, k, seed, "open")
-    data = assemble(base.select("id", "fold", "open", *[F.col(f"`{c}`") for c in features]), features)
-    # A reliable checkpoint in the shared folder: every tree-level job of the
-    # fits ships a short lineage (not the whole feature plan) to its tasks,
-    # and a lost executor re-reads the files instead of recomputing features.
-    data = checkpointed(data.select("id", "fold", "open", "features"))
-
-    def one(f: int) -> DataFrame:
-        model = fit(data.where(F.col("fold") != f), spec)
-        return p_open(model, data.where(F.col("fold") == f))
-
-    parts = run_parallel([lambda f=f: one(f) for f in range(k)])
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    scored = scored.select(
-        "id",
-        F.lit(version).cast("int").alias("version"),
-        F.lit(spec.name).alias("model"),
-        "fold",
-        F.col("open").cast("int").alias("open"),
-        "p_open",
-        (F.col("p_open") > F.lit(0.5)).cast("int").alias("prediction"),
-    )
-    # Writing the scores right away cuts the lineage back to the training rows.
-    return stage_table(scored.sparkSession, scored, f"oof-v{version}-{spec.name.replace(' ', '-').lower()}")
+    """Fit ``spec`` on an assembled table (features, open)."""
+    weighted, n = _weighted(train, spec)
+    return spec.build(n).fit(weighted)
 
 
 def fit_full(matrix: DataFrame, features: list[str], spec: ModelSpec):
@@ -339,57 +232,3 @@ def model_summary(model, features: list[str], spec: ModelSpec, rows: int) -> lis
     if hasattr(model, "getNumTrees"):
         out.append((spec.name, "trees_fitted", float(model.getNumTrees)))
     return out
-
-
-# --- undersampled ensemble ---------------------------------------------------
-
-
-def balanced_bag(df: DataFrame, bag: int, seed: int = 42, label: str = "open") -> DataFrame:
-    """Every row of the rarer class plus as many hash-drawn rows of the other."""
-    counts = class_counts(df, label)
-    if len(counts) < 2:
-        return df
-    minority = min(counts.values())
-    ranked = hash_rank(df, label, seed, F.lit(bag))
-    return ranked.where(F.col("_rank") <= F.lit(minority)).drop("_rank")
-
-
-def undersampled_ensemble_scores(
-    train: DataFrame,
-    score: DataFrame,
-    features: list[str],
-    bags: int = 20,
-    trees: int = 50,
-    seed: int = 42,
-) -> DataFrame:
-    """Mean probability of boosted stumps, one fitted per class-balanced bag.
-
-    ``train`` and ``score`` hold id, open and the features. The result has
-    id, open and p_open for the rows of ``score``.
-    """
-    # Checkpointed once per call: the bags are cheap filters over these files,
-    # and every fit ships a short lineage to its tasks.
-    raw = checkpointed(train.select("id", "open", *[F.col(f"`{c}`") for c in features]))
-    target = assemble(score.select("id", "open", *[F.col(f"`{c}`") for c in features]), features)
-
-    def one(b: int):
-        bag = assemble(balanced_bag(raw, b, seed), features).select("features", "open")
-        with fit_slots(raw.sparkSession):
-            return GBTClassifier(
-                maxIter=trees, maxDepth=1, seed=seed + b, featuresCol="features", labelCol="open"
-            ).fit(bag)
-
-    models = run_parallel([lambda b=b: one(b) for b in range(bags)])
-    probs = [
-        vector_to_array(F.col(f"_p{b}")).getItem(1)
-        for b in range(bags)
-    ]
-    scored = target
-    for b, m in enumerate(models):
-        scored = m.setProbabilityCol(f"_p{b}").setRawPredictionCol(f"_r{b}").setPredictionCol(f"_y{b}").transform(
-            scored
-        ).drop(f"_r{b}", f"_y{b}")
-    total = probs[0]
-    for p in probs[1:]:
-        total = total + p
-    return scored.select("id", F.col("open").cast("int").alias("open"), (total / F.lit(float(bags))).alias("p_open"))

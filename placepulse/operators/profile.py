@@ -7,6 +7,10 @@ aggregated row, never on the data.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -166,32 +170,51 @@ def low_variance_features(df: DataFrame, cols: list[str], below: float = 0.01) -
     return kept.withColumn("rank", F.row_number().over(Window.orderBy("variance", "feature")))
 
 
+def pair_sums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sums over the rows where both columns of a pair are non-null: i, j, n, sx, sy, sxx, syy, sxy.
+
+    Every task sums its rows for all pairs at once and returns one row per
+    pair, so nothing is copied per pair and little is shuffled. Columns are
+    centred first, which keeps the sums of squares exact.
+    """
+    means = df.agg(*[F.coalesce(F.avg(F.col(_q(c)).cast("double")), F.lit(0.0)) for c in cols]).first()
+    numbers = df.select(*[(F.col(_q(c)).cast("double") - m).alias(f"x{i}") for i, (c, m) in enumerate(zip(cols, means))])
+    first, second = np.triu_indices(len(cols), 1)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, len(cols), len(cols)))
+        for batch in batches:
+            x = batch.to_numpy(dtype=np.float64)
+            known = (~np.isnan(x)).astype(np.float64)
+            x = np.nan_to_num(x)
+            total += [known.T @ known, x.T @ known, known.T @ x, (x * x).T @ known, known.T @ (x * x), x.T @ x]
+        names = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+        yield pd.DataFrame({"i": first, "j": second} | {k: v[first, second] for k, v in zip(names, total)})
+
+    sums = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+    parts = numbers.mapInPandas(add, "i int, j int, " + ", ".join(f"{c} double" for c in sums))
+    return parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def correlated_pairs(df: DataFrame, cols: list[str], above: float = 0.9) -> DataFrame:
     """Pairs i < j (in the given order) with |r| > ``above``; constant columns never qualify.
 
-    Each row's features are packed into one array and paired by index, so
-    the plan is one generator and one aggregation grouped by pair (partial
-    aggregation on the map side), however many columns there are; a single
-    wide aggregation over every pair grows quadratically in plan size.
     r uses the rows where both values are non-null.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    values = F.array(*[F.col(_q(c)).cast("double") for c in cols])
-    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
-    long = df.select(values.alias("_v")).select(F.explode(index).alias("p"), "_v").select(
-        F.col("p.i").alias("i"),
-        F.col("p.j").alias("j"),
-        F.element_at("_v", F.col("p.i") + 1).alias("x"),
-        F.element_at("_v", F.col("p.j") + 1).alias("y"),
-    )
-    both = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = both.groupBy("i", "j").agg(guarded_corr(F.col("x"), F.col("y")).alias("correlation"))
+    n = F.col("n")
+    vx, vy = F.col("sxx") - F.col("sx") ** 2 / n, F.col("syy") - F.col("sy") ** 2 / n
+    # What is left of a constant column after centring is rounding.
+    varies = (n > 1) & (vx > F.col("sxx") * 1e-12) & (vy > F.col("syy") * 1e-12)
+    r = F.when(varies, (F.col("sxy") - F.col("sx") * F.col("sy") / n) / F.sqrt(vx * vy))
     names = F.array(*[F.lit(c) for c in cols])
-    r = F.col("correlation")
-    return stats.where(r.isNotNull() & ~F.isnan(r) & (F.abs(r) > F.lit(above))).select(
-        F.element_at(names, F.col("i") + 1).alias("feature_a"),
-        F.element_at(names, F.col("j") + 1).alias("feature_b"),
-        "correlation",
+    return (
+        pair_sums(df, cols)
+        .where(F.abs(r) > above)
+        .select(
+            F.element_at(names, F.col("i") + 1).alias("feature_a"),
+            F.element_at(names, F.col("j") + 1).alias("feature_b"),
+            r.alias("correlation"),
+        )
     )
 
 

@@ -1,20 +1,14 @@
 """Release comparison: box filters, the snapshot diff, labels, sampling, geometry.
 
 The diff is the one wide shuffle of the truth-set job: both releases are
-hash-partitioned on ``id``. It is written as a left outer join plus a left
-anti join instead of a full outer join, because adaptive execution can split
-a skewed partition on the preserved side of those joins but not of a full
-outer join: an id repeated in a third of the rows then spreads over many
-tasks instead of one. The price is a second shuffle of the current release
-(and of the previous release's ids) for the anti join; at sf0.1 the two
-forms differ by well under a second.
+hash-partitioned on ``id`` and joined once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from placepulse.functions.geo import bbox_inside, city_box
 from placepulse.sources.tables import release_rows
@@ -59,12 +53,7 @@ def snapshot_diff(previous: DataFrame, current: DataFrame, by: list[str] | None
     c = current.where(F.col("id").isNotNull()).select(
         *keys, *[F.col(x).alias(f"_c_{x}") for x in curr_cols], F.lit(1).alias("_c_present")
     )
-    kept_or_vanished = p.join(c, keys, "left")
-    new = c.join(p, keys, "left_anti")
-    for name in p.columns:
-        if name not in keys:
-            new = new.withColumn(name, F.lit(None).cast(p.schema[name].dataType))
-    paired = kept_or_vanished.unionByName(new)
+    paired = p.join(c, keys, "full_outer")
 
     def cur(name: str):
         return F.col(f"_c_{name}") if f"_c_{name}" in paired.columns else F.lit(None)
@@ -111,27 +100,36 @@ def tag_provenance(df: DataFrame, name: str, blank_sources: bool = True) -> Data
     return out
 
 
+# Hash ranges that class sizes are counted in before a sample is drawn.
+DRAW_BITS = 16
+
+
 def class_capped_sample(
     df: DataFrame, caps: dict[int, int] | None = None, seed: int = 42, label: str = "label"
 ) -> DataFrame:
     """Exactly min(cap, n) rows per label, drawn without replacement.
 
-    Rows are ranked per class by a seeded hash of the whole row and the
-    first ``cap`` kept: the same seed and input give the same rows, and each
-    per-class limit is a top-k whose memory is bounded by the cap, not the
-    data.
+    Rows are drawn in the order of a seeded hash of their id. A first, narrow
+    pass counts rows per label and hash range; it gives the last range that a
+    class needs. Only rows up to there are ranked, hardly more than the cap.
     """
     caps = caps or DEFAULT_CAPS
-    hashable = [c for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
-    keyed = df.withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in hashable]))
-    parts = [
-        keyed.where(F.col(label) == F.lit(value)).orderBy("_draw", "id").limit(cap)
-        for value, cap in sorted(caps.items())
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("_draw")
+    keyed = df.withColumn("_draw", F.xxhash64(F.lit(seed), "id"))
+    counted = (
+        keyed.where(F.col(label).isin(*caps))
+        .groupBy(label, F.shiftright("_draw", 64 - DRAW_BITS).alias("_range"))
+        .count()
+    )
+    so_far = F.sum("count").over(Window.partitionBy(label).orderBy("_range"))
+    cap = F.create_map(*[F.lit(v) for pair in caps.items() for v in pair])
+    enough = counted.withColumn("_so_far", so_far).where(F.col("_so_far") >= cap[F.col(label)])
+    last = {r[label]: r["_last"] for r in enough.groupBy(label).agg(F.min("_range").alias("_last")).collect()}
+    near = F.lit(False)
+    for value in caps:
+        in_reach = F.shiftright("_draw", 64 - DRAW_BITS) <= last[value] if value in last else F.lit(True)
+        near = near | ((F.col(label) == value) & in_reach)
+    place = F.row_number().over(Window.partitionBy(label).orderBy("_draw", "id"))
+    return keyed.where(near).withColumn("_place", place).where(F.col("_place") <= cap[F.col(label)]).drop("_draw", "_place")
 
 
 def fetch_by_ids(release: DataFrame, wanted: DataFrame) -> DataFrame:

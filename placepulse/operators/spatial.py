@@ -1,8 +1,8 @@
 """Spatial work: grid cells, geocoding by stored answers, proximity joins.
 
 The proximity join is a grid equi-join, not a theta join: points are keyed
-by the cell of side ``radius`` that holds them, each place is copied to the
-3 x 3 block of cells around its own, and the exact planar distance test
+by the cells of side ``radius`` in the 3 x 3 block around their own, each
+place by the cell that holds it, and the exact planar distance test
 runs only on pairs that share a cell key. Nothing is a nested-loop or cross
 join, and adaptive execution can split a dense cell on either side of the
 inner join.
@@ -10,7 +10,6 @@ inner join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,29 +54,24 @@ def near_pairs(places: DataFrame, points: DataFrame, radius: float = RADIUS) ->
     """Inner pairs of place rows and points with planar distance <= radius.
 
     ``places`` needs lon, lat and any carried columns; ``points`` needs
-    point_id, lon, lat and mobility_intensity. Place rows are repeated per
-    neighbouring cell; each true pair survives in exactly one copy because
-    the point sits in exactly one cell.
+    point_id, lon, lat and mobility_intensity. Points are copied to the
+    neighbouring cells; each true pair survives in exactly one copy because
+    the place sits in exactly one cell.
     """
     neighbours = F.array(
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _NEIGHBOURS]
     )
     located = places.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    copies = located.withColumn("_n", F.explode(neighbours)).withColumns(
-        {
-            "_cx": _cell(F.col("lon"), radius) + F.col("_n.dx"),
-            "_cy": _cell(F.col("lat"), radius) + F.col("_n.dy"),
-        }
-    ).drop("_n")
-    keyed_points = points.select(
+    keyed = located.withColumns({"_cx": _cell(F.col("lon"), radius), "_cy": _cell(F.col("lat"), radius)})
+    copies = points.withColumn("_n", F.explode(neighbours)).select(
         "point_id",
         F.col("lon").alias("_plon"),
         F.col("lat").alias("_plat"),
         "mobility_intensity",
-        _cell(F.col("lon"), radius).alias("_cx"),
-        _cell(F.col("lat"), radius).alias("_cy"),
+        (_cell(F.col("lon"), radius) + F.col("_n.dx")).alias("_cx"),
+        (_cell(F.col("lat"), radius) + F.col("_n.dy")).alias("_cy"),
     )
-    joined = copies.join(keyed_points, ["_cx", "_cy"], "inner")
+    joined = keyed.join(copies, ["_cx", "_cy"], "inner")
     dx = F.col("lon") - F.col("_plon")
     dy = F.col("lat") - F.col("_plat")
     return joined.where(F.sqrt(dx * dx + dy * dy) <= F.lit(radius)).drop("_cx", "_cy", "_plon", "_plat")
@@ -86,22 +80,19 @@ def near_pairs(places: DataFrame, points: DataFrame, radius: float = RADIUS) ->
 def proximity_join(places: DataFrame, points: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Left proximity join: every place row with each point near it, or once with nulls.
 
-    ``places`` holds id, lon, lat. A place row without any point near it
-    gives one row with null point_id and mobility_intensity. Unmatched rows
-    are found with an anti join on the row's (id, lon, lat), which is what
-    decides its matches.
+    ``places`` holds id, lon, lat. The points near each distinct location are
+    gathered first, so repeated rows are compared once; a place row without
+    any point near it gives one row with null point_id and mobility_intensity.
     """
     rows = places.select("id", "lon", "lat")
-    # The pairs feed both the output and the unmatched-row test; keeping them
-    # avoids running the grid join twice.
-    pairs = near_pairs(rows, points, radius).persist(StorageLevel.MEMORY_AND_DISK)
-    matched_keys = pairs.select("id", "lon", "lat").distinct()
-    lonely = rows.join(matched_keys, ["id", "lon", "lat"], "left_anti").select(
-        "id",
-        F.lit(None).cast("bigint").alias("point_id"),
-        F.lit(None).cast("int").alias("mobility_intensity"),
+    near = (
+        near_pairs(rows.select("lon", "lat").distinct(), points, radius)
+        .groupBy("lon", "lat")
+        .agg(F.collect_list(F.struct("point_id", "mobility_intensity")).alias("_near"))
+    )
+    return rows.join(near, ["lon", "lat"], "left").select("id", F.explode_outer("_near").alias("_point")).select(
+        "id", "_point.point_id", "_point.mobility_intensity"
     )
-    return pairs.select("id", "point_id", "mobility_intensity").unionByName(lonely)
 
 
 def activity_per_place(places: DataFrame, points: DataFrame, radius: float = RADIUS) -> DataFrame:

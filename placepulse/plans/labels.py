@@ -173,14 +173,14 @@ def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
 # --- feature matrices ----------------------------------------------------------
 
 
-def matrix(spark: SparkSession, root: str, version: int) -> DataFrame:
+def matrix(spark: SparkSession, root: str, version: int, carry: list[str] | None = None) -> DataFrame:
     """The feature matrix of a version (category_simple form, id first)."""
     if version == 1:
-        return matrices.features_v1(labelled(spark, root))
+        return matrices.features_v1(labelled(spark, root), carry=carry)
     if version == 2:
-        return matrices.features_v2(labelled(spark, root), unpaired(spark, root))
+        return matrices.features_v2(labelled(spark, root), unpaired(spark, root), carry=carry)
     if version == 3:
-        return matrices.features_v3(labelled(spark, root), unpaired(spark, root))
+        return matrices.features_v3(labelled(spark, root), unpaired(spark, root), carry=carry)
     raise ValueError(f"unknown feature version {version}")
 
 
@@ -189,10 +189,14 @@ def written_matrix(spark: SparkSession, root: str, version: int) -> DataFrame:
 
     The stored table has one 0/1 ``cat_<value>`` column per category value
     in name order, then ``open``; ``category_simple`` is kept alongside so
-    reports need not rebuild it.
+    reports need not rebuild it. Rows, feature count and open share are
+    written beside it.
     """
     m = matrix(spark, root, version)
-    return stage_table(spark, matrices.one_hot_columns(m, version, keep_category=True), f"features-v{version}")
+    stored = stage_table(spark, matrices.one_hot_columns(m, version, keep_category=True), f"features-v{version}")
+    summary = profile.matrix_summary(stored, version, len(matrices.FIXED_FEATURES[version]))
+    stage_table(spark, summary, f"features-v{version}-summary")
+    return stored
 
 
 def features_v1(spark: SparkSession, root: str) -> DataFrame:
@@ -208,15 +212,10 @@ def features_v3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matrix_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, feature count, open share and conflict rate of each version's matrix.
-
-    The three versions fit independently, so their fits run side by side.
-    """
-    from placepulse.operators.models import run_parallel
-
-    built = run_parallel([lambda v=v: matrix(spark, root, v) for v in (1, 2, 3)], threads=3)
+    """Rows, feature count, open share and conflict rate of each version's matrix."""
     out = None
-    for version, m in zip((1, 2, 3), built):
+    for version in (1, 2, 3):
+        m = matrix(spark, root, version)
         one = profile.matrix_summary(m, version, len(matrices.FIXED_FEATURES[version]))
         out = one if out is None else out.unionByName(one)
     return out

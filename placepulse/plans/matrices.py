@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from placepulse.functions.recency import AS_OF
 from placepulse.operators import features as feat
 from placepulse.operators import fitted
 from placepulse.operators.setops import union_unpaired
+from placepulse.sources.sinks import stage_table
 
 V1_FEATURES = [
     "has_website", "has_social", "has_phone", "contact_depth", "is_brand", "confidence",
@@ -84,18 +84,22 @@ def _finish(df: DataFrame, version: int, extra: list[str]) -> DataFrame:
     return labelled.select("id", *FIXED_FEATURES[version], "category_simple", "open", *extra)
 
 
-def features_v1(labelled: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+def features_v1(
+    labelled: DataFrame, as_of: dt.date | str = AS_OF, carry: list[str] | None = None
+) -> DataFrame:
     """Version-1 matrix: 28 fixed features, category_simple and open."""
-    rows = _kept_columns(row_features(feat.prepare_places(labelled), 1, as_of), 1, []).persist(
-        StorageLevel.MEMORY_AND_DISK
+    rows = stage_table(
+        labelled.sparkSession,
+        _kept_columns(row_features(feat.prepare_places(labelled), 1, as_of), 1, carry or []),
+        "rows-v1",
     )
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
-    return _finish(rows, 1, [])
+    return _finish(rows, 1, carry or [])
 
 
 def _kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
-    """Only what the fits and the final matrix read, so the cached rows hold no JSON text."""
+    """Only what the fits and the final matrix read, so the stored rows hold no JSON text."""
     wanted = ["id", "label", "category_primary", "days_since_latest_update", "avg_days_since_update"]
     wanted += FIXED_FEATURES[version] + list(extra)
     present = list(dict.fromkeys(c for c in wanted if c in rows.columns))
@@ -104,7 +108,7 @@ def _kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
 
 def _fit_and_transform(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
     # Three fits and the final projection read the same decoded rows.
-    rows = _kept_columns(rows, version, extra).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stage_table(rows.sparkSession, _kept_columns(rows, version, extra), f"rows-v{version}")
     vocab = fitted.vocabulary(rows)
     rows = feat.category_simple(rows, vocab)
     rows = fitted.category_churn_risk(rows)
@@ -113,11 +117,14 @@ def _fit_and_transform(rows: DataFrame, version: int, extra: list[str]) -> DataF
 
 
 def features_v2(
-    labelled: DataFrame, unpaired: DataFrame | None = None, as_of: dt.date | str = AS_OF
+    labelled: DataFrame,
+    unpaired: DataFrame | None = None,
+    as_of: dt.date | str = AS_OF,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Version-2 matrix from paired and (optionally) unpaired labels."""
     rows = row_features(union_unpaired(labelled, unpaired), 2, as_of)
-    return _fit_and_transform(rows, 2, [])
+    return _fit_and_transform(rows, 2, carry or [])
 
 
 def features_v3(
@@ -144,7 +151,11 @@ def one_hot_columns(
     most the vocabulary plus ``other``); names are quoted, so a category
     spelled like another column cannot collide in SQL, and the column order
     is by value name. With ``keep_category`` the text column stays as well.
+
+    Two categories may differ in case alone, and so may their columns; the
+    session is made case-sensitive for them.
     """
+    matrix.sparkSession.conf.set("spark.sql.caseSensitive", "true")
     values = sorted(
         r["category_simple"] for r in matrix.select("category_simple").distinct().collect()
     )
@@ -159,5 +170,5 @@ def one_hot_columns(
 
 def model_features(matrix: DataFrame, target: str = "open") -> list[str]:
     """Feature columns of a written matrix: everything but id, open and carried text."""
-    skip = {"id", target, "source_dataset", "category_simple"}
+    skip = {"id", target, "source_dataset", "category_simple", "category_primary", "row_key", "fold"}
     return [c for c in matrix.columns if c not in skip]

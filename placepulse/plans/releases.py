@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,15 +205,12 @@ def release_change_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if((p > 0) & (c == 0)).alias("vanished"),
         F.count_if((p == 0) & (c > 0)).alias("new"),
     )
-    all_scopes = per_scope_rows.join(per_id_counts, "scope", "left")
-    return all_scopes.select(
-        "scope",
-        "previous_rows",
-        "current_rows",
-        F.coalesce("open_pairs", F.lit(0).cast("bigint")).alias("open_pairs"),
-        F.coalesce("closed_pairs", F.lit(0).cast("bigint")).alias("closed_pairs"),
-        F.coalesce("vanished", F.lit(0).cast("bigint")).alias("vanished"),
-        F.coalesce("new", F.lit(0).cast("bigint")).alias("new"),
+    every = spark.createDataFrame([(name,) for name in ["all", *sorted(CITY_BOXES)]], "scope string")
+    counts = ["previous_rows", "current_rows", "open_pairs", "closed_pairs", "vanished", "new"]
+    return (
+        every.join(per_scope_rows, "scope", "left")
+        .join(per_id_counts, "scope", "left")
+        .select("scope", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts])
     )
 
 
@@ -293,9 +289,15 @@ def extract_city(releases_df: DataFrame, city: str, release: str | None = None)
 def extract_city_snapshot(
     spark: SparkSession, root: str, city: str = "nyc", release: str | None = None
 ) -> DataFrame:
-    """Cut a release to a city box and write the snapshot under the shared folder."""
-    snapshot = extract_city(releases(spark, root), city, release)
-    return stage_table(spark, snapshot, f"snapshot-{city}")
+    """Cut a release to a city box, write it and make it the city's current snapshot.
+
+    Every run writes a new folder; the view ``snapshot_<city>`` then names the
+    newest one in place of any earlier.
+    """
+    snapshot = stage_table(spark, extract_city(releases(spark, root), city, release), f"snapshot-{city}")
+    path = snapshot.inputFiles()[0].rpartition("/")[0]
+    spark.sql(f"CREATE OR REPLACE VIEW snapshot_{city} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"snapshot_{city}")
 
 
 @dataclass(frozen=True)
@@ -304,7 +306,6 @@ class TruthSet:
 
     table: DataFrame
     label_counts: DataFrame
-    pairs: DataFrame
 
 
 def build_truth(
@@ -330,34 +331,34 @@ def build_truth(
         previous, current = tables.latest_two_releases(releases_df)
     prev_rows = tables.release_rows(releases_df, previous).where(bbox_inside(box))
     curr_rows = tables.release_rows(releases_df, current).where(bbox_inside(box))
-    # The labelled pairs feed one top-k per label and the class counts; keep
-    # them so the diff join runs once.
-    labelled = status_label(snapshot_diff(prev_rows, curr_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    sampled = class_capped_sample(labelled, caps or DEFAULT_CAPS, seed)
+    labelled = status_label(snapshot_diff(prev_rows, curr_rows))
+    caps = caps or DEFAULT_CAPS
+    sampled = class_capped_sample(labelled, caps, seed)
     tagged = tag_provenance(sampled, f"overture_{city}", blank_sources)
     encoded = encode_nested(tagged, [*ENCODED_COLUMNS, *[f"base_{c}" for c in ENCODED_COLUMNS]])
     if hand is not None:
         hand = hand.withColumn("source_dataset", F.lit("season2"))
     table = union_labelled(hand, encoded)
     before = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows_before"))
-    after = sampled.groupBy("label").agg(F.count(F.lit(1)).alias("rows_after"))
-    counts = before.join(after, "label", "full_outer")
-    return TruthSet(table, counts, labelled)
+    cap = F.create_map(*[F.lit(v) for pair in caps.items() for v in pair])
+    counts = before.withColumn("rows_after", F.least("rows_before", cap[F.col("label")]))
+    return TruthSet(table, counts)
 
 
 def city_truth_set(
     spark: SparkSession, root: str, city: str, stage: bool = True, pair: tuple[str, str] | None = None
 ) -> DataFrame:
-    """The written truth set of one city, hand labels included."""
+    """The written truth set of one city, hand labels included.
+
+    The rows per label before and after sampling are written beside it.
+    """
     rel = releases(spark, root)
     previous, current = pair or tables.latest_two_releases(rel)
     truth = build_truth(rel, city, tables.read_table(spark, root, LABELLED), previous, current)
     if not stage:
         return truth.table
-    stored = stage_table(spark, truth.table, f"truth-{city}")
-    # The written table no longer needs the cached pairs.
-    truth.pairs.unpersist()
-    return stored
+    stage_table(spark, truth.label_counts, f"truth-{city}-label-counts")
+    return stage_table(spark, truth.table, f"truth-{city}")
 
 
 def build_truth_set(spark: SparkSession, root: str, city: str = "nyc") -> DataFrame:
@@ -374,14 +375,14 @@ class MergedTruth:
 def merged_truth(spark: SparkSession, root: str, cities: tuple[str, ...] = ("nyc", "sf")) -> MergedTruth:
     """Truth sets of the cities (in order), and their merge to one row per id, both written.
 
-    The cities' truth sets are independent jobs and are written side by side.
+    The rows per provenance before and after the merge are written as well.
     """
-    from placepulse.operators.models import run_parallel
-
     pair = tables.latest_two_releases(releases(spark, root))
-    sets = run_parallel([lambda c=c: city_truth_set(spark, root, c, pair=pair) for c in cities], threads=len(cities))
+    sets = [city_truth_set(spark, root, city, pair=pair) for city in cities]
     merged = stage_table(spark, merge_cities(sets), "truth-merged")
-    return MergedTruth(concat_truth_sets(sets), merged)
+    both = concat_truth_sets(sets)
+    stage_table(spark, profile.provenance_counts(both, merged), "truth-merged-counts")
+    return MergedTruth(both, merged)
 
 
 def merge_city_truth_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -470,3 +471,74 @@ def closure_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("closed"),
         (F.lit(1.0) - F.avg("label")).alias("churn_risk"),
     )
+
+
+def closure_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every closure over all releases, and the release in which the place came back.
+
+    A place is open in a release if any of its rows there is not ``closed``. It
+    closes where it is open in one release and closed or missing in the next.
+    Each id keeps one state per release, whatever the number of its rows.
+    """
+    rel = releases(spark, root)
+    names = tables.release_values(rel)
+    closed = F.coalesce(F.col("operating_status") == "closed", F.lit(False))
+    per_release = rel.groupBy("id", "release").agg(F.bool_or(~closed).alias("open"))
+    states = per_release.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("release", "open"))).alias("states")
+    )
+    every = F.array(*[F.lit(name) for name in names])
+
+    def is_open(release: F.Column) -> F.Column:
+        return F.coalesce(F.try_element_at("states", release), F.lit(False))
+
+    steps = F.transform(
+        every,
+        lambda release, i: F.struct(
+            release.alias("closed_release"),
+            F.when(F.array_contains(F.map_keys("states"), release), F.lit("status"))
+            .otherwise(F.lit("vanished"))
+            .alias("reason"),
+            F.get(F.filter(every, lambda later: (later > release) & is_open(later)), F.lit(0)).alias("reopened_release"),
+            (is_open(F.get(every, i - 1)) & ~is_open(release)).alias("closes"),
+        ),
+    )
+    closures = states.select("id", F.inline(F.slice(steps, 2, max(len(names) - 1, 1))))
+    return closures.where("closes").drop("closes")
+
+
+def truth_rule_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the release comparison and people agree on open and closed.
+
+    The rule is applied per place id, so repeated release rows count once and
+    every hand-labelled row counts once.
+    """
+    rel = releases(spark, root)
+    previous, current = tables.latest_two_releases(rel)
+    newest = F.col("release") == current
+    not_closed = ~F.coalesce(F.col("operating_status") == "closed", F.lit(False))
+    rule = (
+        rel.where(F.col("release").isin(previous, current))
+        .groupBy("id")
+        .agg(F.bool_or(newest & not_closed).cast("int").alias("rule"))
+    )
+    hand = None
+    for name, label in ((LABELLED, "label"), ("unpaired_labels", "open")):
+        own = tables.read_table(spark, root, name).select(
+            F.lit(name).alias("label_table"), "id", F.col(label).alias("hand")
+        )
+        hand = own if hand is None else hand.unionByName(own)
+    pairs = hand.where(F.col("hand").isin(0, 1)).join(rule, "id", "left")
+    counts = pairs.groupBy("label_table").agg(
+        F.count("*").alias("labels"),
+        F.count("rule").alias("matched"),
+        F.count_if(F.expr("hand = 1 and rule = 1")).alias("both_open"),
+        F.count_if(F.expr("hand = 0 and rule = 0")).alias("both_closed"),
+        F.count_if(F.expr("hand = 0 and rule = 1")).alias("only_hand_closed"),
+        F.count_if(F.expr("hand = 1 and rule = 0")).alias("only_rule_closed"),
+    )
+    both = spark.createDataFrame([(LABELLED,), ("unpaired_labels",)], "label_table string")
+    numbers = [c for c in counts.columns if c != "label_table"]
+    found = both.join(counts, "label_table", "left").fillna(0, numbers)
+    agreement = F.try_divide(F.col("both_open") + F.col("both_closed"), F.col("matched"))
+    return found.withColumn("agreement", agreement)

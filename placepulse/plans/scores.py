@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from placepulse.operators import metrics
 from placepulse.sources import tables
+from placepulse.sources.sinks import stage_table
 
 FOLD_SCORES = "fold_scores"
 BY = ["version", "model"]
@@ -41,8 +42,14 @@ def cv_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def refine_labels(
     spark: SparkSession, root: str, model: str = "CatBoost", version: int = 3, threshold: float = 0.90
 ) -> DataFrame:
-    """Rows the booster does not strongly contradict, one per id (suspects removed)."""
-    return metrics.refine_labels(model_rows(fold_scores(spark, root), model, version), threshold)
+    """Rows the booster does not strongly contradict, one per id (suspects removed).
+
+    Suspect rows per label and the least trusted labels are written beside the result.
+    """
+    rows = model_rows(fold_scores(spark, root), model, version)
+    stage_table(spark, metrics.suspect_counts(metrics.label_trust(rows, threshold)), "suspect-counts")
+    stage_table(spark, metrics.worst_labels(rows, 10, threshold), "worst-labels")
+    return metrics.refine_labels(rows, threshold)
 
 
 def suspect_counts(

@@ -40,12 +40,15 @@ WITH cur AS (
     WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM p WHERE p.scope = c.scope AND p.id = c.id)
     GROUP BY scope
 )
-SELECT r.scope, r.previous_rows, r.current_rows,
+SELECT s.scope,
+       coalesce(r.previous_rows, 0)::BIGINT AS previous_rows,
+       coalesce(r.current_rows, 0)::BIGINT AS current_rows,
        coalesce(pc.open_pairs, 0)::BIGINT AS open_pairs,
        coalesce(pc.closed_pairs, 0)::BIGINT AS closed_pairs,
        coalesce(v.vanished, 0)::BIGINT AS vanished,
        coalesce(f.new, 0)::BIGINT AS new
-FROM row_counts r
-LEFT JOIN pair_counts pc ON r.scope = pc.scope
-LEFT JOIN vanished v ON r.scope = v.scope
-LEFT JOIN fresh f ON r.scope = f.scope
+FROM (VALUES ('all'), ('nyc'), ('sf')) s(scope)
+LEFT JOIN row_counts r ON r.scope = s.scope
+LEFT JOIN pair_counts pc ON s.scope = pc.scope
+LEFT JOIN vanished v ON s.scope = v.scope
+LEFT JOIN fresh f ON s.scope = f.scope

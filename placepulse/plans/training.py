@@ -1,30 +1,29 @@
 """Model fitting, cross-validation, the experiment suite and feature selection.
 
-Feature matrices are built once per job and written to the shared folder;
-models train on the stored table, so a lost executor re-reads files rather
-than recomputing the decoding and fits. Out-of-fold scores are written as
-well and every report is a query over that one table.
+Feature matrices are built once per job and written to the shared folder, with
+a key for every row. Single models are MLlib fits on the stored table;
+cross-validation runs one fit per task. Out-of-fold scores are written as
+well, and every report is a query over that one table.
 """
 
 from __future__ import annotations
 
-import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placepulse.operators import metrics, models
-from placepulse.plans import matrices
-from placepulse.plans.labels import matrix
+from placepulse.operators import crossval, metrics, models
+from placepulse.operators.crossval import TaskModel
+from placepulse.operators.task_models import BaggedStumps
+from placepulse.plans import labels, matrices
 from placepulse.sources.sinks import stage_table
 
-# Models of the experiment suite, in tie-break order.
-SUITE_MODELS = [models.balanced_boosting_spec, models.plain_boosting_spec, models.logistic_spec]
-
 # Feature counts tried by the size sweep.
 SWEEP_SIZES = [10, 15, 20, 25, 30, 40, 49]
+METRICS = ["balanced_accuracy", "roc_auc", "macro_f1", "closed_precision", "closed_recall"]
+SCORE_COLUMNS = ["id", "version", "model", "fold", "open", "p_open", "prediction"]
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -35,10 +34,15 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def keyed_matrix(spark: SparkSession, m: DataFrame, version: int) -> DataFrame:
+    """A matrix with one-hot columns and a ``row_key`` of its own for every row, written."""
+    keyed = matrices.one_hot_columns(m, version).withColumn("row_key", F.monotonically_increasing_id())
+    return stage_table(spark, keyed, f"matrix-v{version}")
+
+
 def stored_matrix(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """A version's matrix with one-hot columns, written and read back."""
-    m = matrices.one_hot_columns(matrix(spark, root, version), version)
-    return stage_table(spark, m, f"matrix-v{version}")
+    """The keyed matrix of the hand labels; keeps category_primary for fits per fold."""
+    return keyed_matrix(spark, labels.matrix(spark, root, version, ["category_primary"]), version)
 
 
 def fit_report(spark: SparkSession, root: str, spec: models.ModelSpec, version: int) -> DataFrame:
@@ -73,118 +77,120 @@ def balanced_forest_model(spark: SparkSession, root: str) -> DataFrame:
     return fit_report(spark, root, models.balanced_forest_spec(), 1)
 
 
-def undersampled_ensemble(spark: SparkSession, root: str, bags: int = 20, k: int = 5, seed: int = 42) -> DataFrame:
-    """Out-of-fold scores of the bagged stump ensemble on the version-1 matrix."""
-    m = stored_matrix(spark, root, 1)
-    features = matrices.model_features(m)
-    folded = models.stratified_folds(m, k, seed, "open")
-    stored = stage_table(spark, folded, "matrix-v1-folds")
-
-    def one(f: int) -> DataFrame:
-        train = stored.where(F.col("fold") != f)
-        test = stored.where(F.col("fold") == f)
-        return models.undersampled_ensemble_scores(train, test, features, bags, seed=seed).withColumn(
-            "fold", F.lit(f)
-        )
-
-    parts = models.run_parallel([lambda f=f: one(f) for f in range(k)], threads=k)
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    return scored.select(
-        "id",
-        F.lit(1).alias("version"),
-        F.lit("EasyEnsemble").alias("model"),
-        F.col("fold").cast("int").alias("fold"),
-        "open",
-        "p_open",
-        (F.col("p_open") > F.lit(0.5)).cast("int").alias("prediction"),
-    )
+def cross_validate(
+    m: DataFrame, version: int, specs: list[TaskModel], k: int = 5, seed: int = 42
+) -> DataFrame:
+    """Out-of-fold scores of several models on one keyed matrix, with shared folds."""
+    folded = crossval.with_folds(m, k, seed)
+    return crossval.out_of_fold_scores(folded, {"all": matrices.model_features(m)}, specs, version, k)
 
 
-def oof_for(
-    m: DataFrame, version: int, specs: list[models.ModelSpec], k: int = 5, seed: int = 42
-) -> DataFrame:
-    """Out-of-fold scores of several models on one stored matrix; all fits run side by side."""
-    features = matrices.model_features(m)
-    folded = models.stratified_folds(m, k, seed, "open")
-    parts = models.run_parallel(
-        [lambda s=s: models.out_of_fold_scores(folded, features, s, version, k, seed, folds=folded) for s in specs],
-        threads=len(specs),
-    )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def undersampled_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold scores of the bagged stump ensemble on the version-1 matrix."""
+    spec = TaskModel("EasyEnsemble", BaggedStumps())
+    return cross_validate(stored_matrix(spark, root, 1), 1, [spec]).select(*SCORE_COLUMNS)
 
 
 def out_of_fold_scores(spark: SparkSession, root: str, version: int = 3) -> DataFrame:
     """Five-fold out-of-fold scores of the balanced booster, written for the reports."""
-    m = stored_matrix(spark, root, version)
-    return oof_for(m, version, [models.balanced_boosting_spec()])
+    booster = crossval.default_models()[:1]
+    return cross_validate(stored_matrix(spark, root, version), version, booster).select(*SCORE_COLUMNS)
 
 
-def segment_columns(m: DataFrame) -> DataFrame:
-    """id with the brand flag and churn risk used by the segment reports (one row per id)."""
-    return m.groupBy("id").agg(
-        F.max("is_brand").alias("is_brand"), F.max("category_churn_risk").alias("category_churn_risk")
-    )
+def leaderboard(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Mean-over-folds metrics and rows scored per group."""
+    counts = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+    return metrics.cv_leaderboard(scored, by).join(counts, by).select(*by, *METRICS, "rows")
 
 
-def experiment_suite(
+def fit_times(scored: DataFrame) -> DataFrame:
+    """Fit time per version and model, all folds together."""
+    fits = scored.groupBy("version", "model", "fold").agg(F.max("fit_seconds").alias("seconds"))
+    return fits.groupBy("version", "model").agg(F.sum("seconds").alias("fit_seconds"))
+
+
+def run_experiments(
     spark: SparkSession,
-    root: str,
+    keyed: dict[int, DataFrame],
+    specs: list[TaskModel] | None = None,
     k: int = 5,
     seed: int = 42,
-    specs: list[models.ModelSpec] | None = None,
 ) -> DataFrame:
-    """Cross-validate three models on versions 2 and 3, refine labels, and re-score.
-
-    Steps: build and store both matrices; score all models on both with
-    shared folds; store the score table; drop rows the balanced booster's
-    version-3 scores strongly contradict; re-score version 3 on the kept
-    rows; report the mean-over-folds metrics of each stage. Segment reports
-    (brand gap, churn segments), suspect counts and the best model per
-    version are computed from the stored scores and kept as written tables
-    next to them.
+    """Cross-validate models on keyed matrices by version, refine labels, and re-score.
+
+    Rows of the newest version that the first model's scores strongly
+    contradict are removed, and that version is scored again. The score
+    tables, brand gap, churn segments, suspect counts, fit times and the best
+    model per version are written beside the result.
     """
-    specs = specs or [make() for make in SUITE_MODELS]
-    v2 = stored_matrix(spark, root, 2)
-    v3 = stored_matrix(spark, root, 3)
-    v2_scores, v3_scores = models.run_parallel(
-        [lambda: oof_for(v2, 2, specs, k, seed), lambda: oof_for(v3, 3, specs, k, seed)], threads=2
+    specs = specs or crossval.default_models()
+    newest = max(keyed)
+    scored = [cross_validate(m, version, specs, k, seed) for version, m in sorted(keyed.items())]
+    baseline = scored[0]
+    for more in scored[1:]:
+        baseline = baseline.unionByName(more)
+
+    own = baseline.where(F.col("version") == newest)
+    trusted = metrics.label_trust(own.where(F.col("model") == specs[0].name))
+    suspects = stage_table(spark, trusted.where("suspect").select("row_key"), "suspect-rows")
+    kept = keyed[newest].join(suspects, "row_key", "left_anti")
+    refined = cross_validate(kept, newest, specs, k, seed)
+
+    segments = [c for c in ("is_brand", "category_churn_risk") if c in keyed[newest].columns]
+    if len(segments) == 2:
+        with_segments = own.join(keyed[newest].select("row_key", *segments), "row_key")
+        stage_table(spark, metrics.brand_gap(with_segments, ["version", "model"]), "report-brand-gap")
+        stage_table(spark, metrics.churn_segment_accuracy(with_segments, ["version", "model"]), "report-churn-segments")
+    stage_table(spark, metrics.suspect_counts(trusted), "report-suspects")
+    stage_table(spark, fit_times(baseline), "report-fit-times")
+    board = metrics.cv_leaderboard(baseline, ["version", "model"])
+    stage_table(spark, metrics.best_model_per_version(board, baseline, min(keyed)), "report-best-model")
+
+    stages = [(baseline, "baseline"), (refined, "refined")]
+    first, second = (
+        leaderboard(rows, ["version", "model"]).select(F.lit(name).alias("stage"), "*") for rows, name in stages
     )
-    baseline = stage_table(spark, v2_scores.unionByName(v3_scores), "oof-baseline")
+    return first.unionByName(second)
 
-    booster = baseline.where((F.col("model") == F.lit(specs[0].name)) & (F.col("version") == 3))
-    trusted = metrics.label_trust(booster)
-    suspects = trusted.where(F.col("suspect")).select("id", "open").distinct()
-    kept = v3.join(suspects, ["id", "open"], "left_anti")
-    refined = stage_table(spark, oof_for(kept, 3, specs, k, seed), "oof-refined")
 
-    with_segments = baseline.where(F.col("version") == 3).join(segment_columns(v3), "id", "left")
-    stage_table(spark, metrics.brand_gap(with_segments, ["version", "model"]), "report-brand-gap")
-    stage_table(spark, metrics.churn_segment_accuracy(with_segments, ["version", "model"]), "report-churn-segments")
-    stage_table(spark, metrics.suspect_counts(trusted), "report-suspects")
-    board = metrics.cv_leaderboard(baseline, ["version", "model"])
-    stage_table(spark, metrics.best_model_per_version(board, baseline, 2), "report-best-model")
-
-    def stage(scored: DataFrame, name: str) -> DataFrame:
-        board = metrics.cv_leaderboard(scored, ["version", "model"])
-        counts = scored.groupBy("version", "model").agg(F.count(F.lit(1)).alias("rows"))
-        return board.join(counts, ["version", "model"]).select(
-            F.lit(name).alias("stage"),
-            F.col("version").cast("int").alias("version"),
-            "model",
-            "balanced_accuracy",
-            "roc_auc",
-            "macro_f1",
-            "closed_precision",
-            "closed_recall",
-            "rows",
-        )
-
-    return stage(baseline, "baseline").unionByName(stage(refined, "refined"))
+def experiment_suite(
+    spark: SparkSession, root: str, specs: list[TaskModel] | None = None, versions: tuple[int, ...] = (2, 3)
+) -> DataFrame:
+    """The experiments on matrices of the hand labels."""
+    return run_experiments(spark, {v: stored_matrix(spark, root, v) for v in versions}, specs)
+
+
+def merged_city_experiments(spark: SparkSession, root: str, specs: list[TaskModel] | None = None) -> DataFrame:
+    """The experiments on the version-3 matrix of both cities' merged truth sets."""
+    from placepulse.plans.releases import merged_truth
+
+    merged = matrices.features_v3(merged_truth(spark, root).after, None, carry=["category_primary"])
+    return run_experiments(spark, {3: keyed_matrix(spark, merged, 3)}, specs)
+
+
+# Queries that describe each model's settings, by the name in score tables.
+MODEL_QUERIES = {
+    "CatBoost": "balanced_boosting_model",
+    "XGBoost": "plain_boosting_model",
+    "Logistic Regression": "logistic_model",
+    "Balanced Random Forest": "balanced_forest_model",
+    "EasyEnsemble": "undersampled_ensemble",
+}
+
+
+def compare_five_models(spark: SparkSession, root: str) -> DataFrame:
+    """Choose a classifier: five models cross-validated on the version-1 matrix.
+
+    The matrix's size and label shares and the fit times are written beside it.
+    """
+    m = stored_matrix(spark, root, 1)
+    scored = cross_validate(m, 1, crossval.five_models())
+    shares = m.groupBy("open").agg(F.count(F.lit(1)).alias("rows"))
+    shares = shares.withColumn("features", F.lit(len(matrices.model_features(m))))
+    stage_table(spark, shares, "report-matrix")
+    stage_table(spark, fit_times(scored), "report-fit-times")
+    name = F.create_map(*[F.lit(v) for pair in MODEL_QUERIES.items() for v in pair])
+    return leaderboard(scored.withColumn("model", name[F.col("model")]), ["model"])
 
 
 # --- feature selection -------------------------------------------------------
@@ -194,70 +200,45 @@ IMPORTANCE_SCHEMA = (
     "feature string, importance double, rank int, is_top boolean, is_bottom boolean, removal_candidate boolean"
 )
 
-# Results of the selection study per (application, table folder): the
-# importance ranking and the size sweep are shared by the importance, sweep,
-# selection and study queries. Within one application the input tables are
-# taken as unchanged, so the forest and the 35 cross-validation fits run once.
-_IMPORTANCES: dict[tuple[str, str], list[tuple]] = {}
-_SWEEPS: dict[tuple[str, str], list[tuple[int, float]]] = {}
-_STUDY_LOCK = threading.RLock()
-
 
-def importance_rows(spark: SparkSession, root: str, top: int = 20, bottom: int = 10, cut: float = 0.005) -> list[tuple]:
-    """Impurity importances of an unweighted 200-tree forest on the version-1 matrix.
+def importance_rows(m: DataFrame, top: int = 20, bottom: int = 10, cut: float = 0.005) -> list[tuple]:
+    """Impurity importances of an unweighted 200-tree forest on a matrix.
 
     One tuple per feature: importance, rank (1 = most important, ties by
     name), and whether it is in the top, the bottom, or below the removal
     cut-off.
     """
-    key = (spark.sparkContext.applicationId, root, top, bottom, cut)
-    with _STUDY_LOCK:
-        if key not in _IMPORTANCES:
-            m = stored_matrix(spark, root, 1)
-            features = matrices.model_features(m)
-            model = models.fit_full(m, features, models.plain_forest_spec())
-            values = model.featureImportances.toArray()
-            ranked = sorted(zip(features, (float(v) for v in values)), key=lambda fv: (-fv[1], fv[0]))
-            n = len(ranked)
-            _IMPORTANCES[key] = [
-                (f, v, i + 1, i < top, i >= n - bottom, v < cut) for i, (f, v) in enumerate(ranked)
-            ]
-        return _IMPORTANCES[key]
+    features = matrices.model_features(m)
+    values = models.fit_full(m, features, models.plain_forest_spec()).featureImportances.toArray()
+    ranked = sorted(zip(features, map(float, values)), key=lambda fv: (-fv[1], fv[0]))
+    n = len(ranked)
+    return [(f, v, i + 1, i < top, i >= n - bottom, v < cut) for i, (f, v) in enumerate(ranked)]
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    return spark.createDataFrame(importance_rows(spark, root), IMPORTANCE_SCHEMA)
+    return spark.createDataFrame(importance_rows(stored_matrix(spark, root, 1)), IMPORTANCE_SCHEMA)
 
 
-def feature_count_sweep_for(
-    m: DataFrame, ranking: list[str], sizes: list[int] = SWEEP_SIZES, k: int = 5, seed: int = 42,
-    spec: models.ModelSpec | None = None,
+def sweep_sizes(
+    m: DataFrame, ranking: list[str], sizes: list[int] = SWEEP_SIZES, spec: TaskModel | None = None, k: int = 5
 ) -> list[tuple[int, float]]:
     """(n_features, mean-over-folds balanced accuracy) of the booster on the top-n features."""
-    spec = spec or models.balanced_boosting_spec()
     tried = sorted({min(n, len(ranking)) for n in sizes})
-    folded = models.stratified_folds(m, k, seed, "open")
-
-    def one(n: int) -> tuple[int, float]:
-        scored = models.out_of_fold_scores(folded, ranking[:n], spec, 1, k, seed, folds=folded)
-        board = metrics.cv_leaderboard(scored, ["version", "model"]).first()
-        return n, float(board["balanced_accuracy"])
-
-    return models.run_parallel([lambda n=n: one(n) for n in tried], threads=len(tried))
+    sets = {str(n): ranking[:n] for n in tried}
+    models_tried = [spec or crossval.default_models()[0]]
+    scored = crossval.out_of_fold_scores(crossval.with_folds(m, k), sets, models_tried, 1, k)
+    board = metrics.cv_leaderboard(scored, ["feature_set"]).collect()
+    return sorted((int(r["feature_set"]), float(r["balanced_accuracy"])) for r in board)
 
 
-def ranking_and_sweep(spark: SparkSession, root: str) -> tuple[list[str], list[tuple[int, float]]]:
-    """The importance ranking of version-1 features and the booster's size sweep over it."""
-    ranking = [row[0] for row in importance_rows(spark, root)]
-    key = (spark.sparkContext.applicationId, root)
-    with _STUDY_LOCK:
-        if key not in _SWEEPS:
-            _SWEEPS[key] = feature_count_sweep_for(stored_matrix(spark, root, 1), ranking)
-        return ranking, _SWEEPS[key]
+def ranking_and_sweep(m: DataFrame) -> tuple[list[tuple], list[tuple[int, float]]]:
+    """The importance ranking of a matrix's features and the booster's size sweep over it."""
+    ranked = importance_rows(m)
+    return ranked, sweep_sizes(m, [row[0] for row in ranked])
 
 
 def feature_count_sweep(spark: SparkSession, root: str) -> DataFrame:
-    _, sweep = ranking_and_sweep(spark, root)
+    _, sweep = ranking_and_sweep(stored_matrix(spark, root, 1))
     return spark.createDataFrame(sweep, "n_features int, balanced_accuracy double")
 
 
@@ -280,8 +261,9 @@ def select_features_from(m: DataFrame, ranking: list[str], sweep: list[tuple[int
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
-    ranking, sweep = ranking_and_sweep(spark, root)
-    return select_features_from(stored_matrix(spark, root, 1), ranking, sweep)
+    m = stored_matrix(spark, root, 1)
+    ranked, sweep = ranking_and_sweep(m)
+    return select_features_from(m, [row[0] for row in ranked], sweep)
 
 
 def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
@@ -291,20 +273,17 @@ def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
     recommended matrix keeps it; ``best_n`` and ``best_balanced_accuracy``
     repeat the sweep's choice on every row. The cut matrix itself is written.
     """
-    ranked = feature_importance(spark, root)
-    ranking, sweep = ranking_and_sweep(spark, root)
     m = stored_matrix(spark, root, 1)
-    cut = select_features_from(m, ranking, sweep)
+    ranked, sweep = ranking_and_sweep(m)
+    cut = select_features_from(m, [row[0] for row in ranked], sweep)
     stage_table(spark, cut, "matrix-v1-selected")
     kept = set(cut.columns) - {"id", "open"}
     best_n = choose_size(sweep)
-    best_score = dict(sweep)[best_n]
-    return ranked.select(
+    return spark.createDataFrame(ranked, IMPORTANCE_SCHEMA).select(
         "feature",
         "importance",
         "rank",
         F.col("feature").isin(*kept).alias("selected"),
         F.lit(best_n).alias("best_n"),
-        F.lit(best_score).alias("best_balanced_accuracy"),
+        F.lit(dict(sweep)[best_n]).alias("best_balanced_accuracy"),
     )
-

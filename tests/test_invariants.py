@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from placepulse.operators import features as feat
 from placepulse.operators.releases import class_capped_sample
-from placepulse.plans import labels, releases, spatial
+from placepulse.plans import labels, matrices, releases, spatial
 from placepulse.sources import tables
+from placepulse.sources.sinks import stage_table
 
 
 def root(folder: str = "sf0.01") -> str:
@@ -169,3 +170,33 @@ def test_written_tables_never_replace_existing_paths(spark):
     except Exception:
         return
     raise AssertionError("an existing table must not be replaced")
+
+
+def test_release_diff_scans_and_shuffles_each_release_once(spark):
+    df = releases.snapshot_diff_latest(spark, root())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_scope_without_rows_is_counted_as_zero(spark, tmp_path):
+    rows = tables.read_table(spark, root(), "place_releases")
+    rows.where("bbox.xmin > -100").write.parquet(str(tmp_path / "place_releases.parquet"))
+    counts = {r["scope"]: r for r in releases.release_change_counts(spark, str(tmp_path)).collect()}
+    assert set(counts) == {"all", "nyc", "sf"}
+    assert sum(counts["sf"][1:]) == 0 and counts["nyc"]["current_rows"] > 0
+
+
+def test_categories_that_differ_in_case_have_their_own_columns(spark):
+    matrix = spark.createDataFrame(
+        [("a", 1, "restaurant", 1), ("b", 2, "Restaurant", 0)], "id string, x int, category_simple string, open int"
+    )
+    stored = stage_table(spark, matrices.one_hot_columns(matrix, 3), "case-test")
+    assert stored.columns == ["id", "x", "cat_Restaurant", "cat_restaurant", "open"]
+    assert {r["id"]: (r["cat_Restaurant"], r["cat_restaurant"]) for r in stored.collect()} == {"a": (0, 1), "b": (1, 0)}
+
+
+def test_second_snapshot_replaces_the_first(spark):
+    first = releases.extract_city_snapshot(spark, root(), release="2025-12-17.0").count()
+    second = releases.extract_city_snapshot(spark, root())
+    assert spark.table("snapshot_nyc").count() == second.count() != first

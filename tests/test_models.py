@@ -6,12 +6,16 @@ signal, the other is noise.
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from placepulse.operators import metrics, models
+from placepulse.operators import crossval, metrics, models
+from placepulse.operators.crossval import TaskModel
+from placepulse.operators.task_models import BaggedStumps, BoostedTrees, Forest, Logistic
+from placepulse.plans import matrices, training
 
 
 def planted(spark, n: int = 400, seed: int = 7, shuffle: bool = False):
@@ -61,58 +65,61 @@ def test_balanced_weights_sum_to_rows(spark):
     assert rare > common
 
 
+def keyed(df):
+    return df.withColumns({"row_key": F.monotonically_increasing_id(), "category_primary": F.lit("shop")})
+
+
+FEATURES = {"all": ["x1", "x2"]}
+
+
+def scores(df, models_tried, features=FEATURES):
+    return crossval.out_of_fold_scores(df, features, models_tried, 3)
+
+
 @pytest.mark.parametrize(
-    "spec",
-    [models.logistic_spec(), models.plain_boosting_spec(trees=10), models.balanced_forest_spec(trees=10, depth=4)],
-    ids=lambda s: s.name,
+    "model",
+    [BoostedTrees(30, 0.2, 3, True), BoostedTrees(30, 0.2, 3, False), Logistic(), Forest(20, 4), BaggedStumps(5, 20)],
+    ids=lambda m: type(m).__name__,
 )
-def test_out_of_fold_scores_find_planted_signal(spark, spec):
-    df = planted(spark)
-    oof = models.out_of_fold_scores(df, ["x1", "x2"], spec, version=3)
+def test_out_of_fold_scores_find_planted_signal(spark, model):
+    df = keyed(planted(spark))
+    oof = scores(crossval.with_folds(df), [TaskModel("model", model)])
     rows = oof.collect()
     assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in df.select("id").collect())
     assert all(0.0 <= r["p_open"] <= 1.0 for r in rows)
     assert all(r["prediction"] == int(r["p_open"] > 0.5) for r in rows)
-    score = metrics.classification_metrics(oof, ["model"]).first()["balanced_accuracy"]
-    assert score > 0.75
+    assert metrics.classification_metrics(oof, ["model"]).first()["balanced_accuracy"] > 0.75
 
 
-def test_shuffled_labels_score_near_chance(spark):
-    df = planted(spark, shuffle=True)
-    oof = models.out_of_fold_scores(df, ["x1", "x2"], models.logistic_spec(), version=3)
-    score = metrics.classification_metrics(oof, ["model"]).first()["balanced_accuracy"]
-    assert abs(score - 0.5) < 0.12
+def matrix_rows(spark):
+    """The real version-3 matrix with folds."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    m = training.stored_matrix(spark, root, 3)
+    return crossval.with_folds(m), matrices.model_features(m)
 
 
-def test_a_row_is_scored_by_a_model_that_never_saw_it(spark):
-    df = planted(spark)
-    base = models.out_of_fold_scores(df, ["x1", "x2"], models.logistic_spec(), version=3)
-    flipped = df.withColumn("open", F.when(F.col("id") == "r0", 1 - F.col("open")).otherwise(F.col("open")))
-    again = models.out_of_fold_scores(flipped, ["x1", "x2"], models.logistic_spec(), version=3)
-    p0 = base.where(F.col("id") == "r0").first()
-    p1 = again.where(F.col("id") == "r0").first()
-    if p0["fold"] == p1["fold"]:
-        assert p0["p_open"] == pytest.approx(p1["p_open"], abs=0.05)
+def test_own_label_never_changes_a_score(spark):
+    folded, features = matrix_rows(spark)
+    own = folded.orderBy("row_key").first()["row_key"]
+    flip = F.when(F.col("row_key") == own, 1 - F.col("open")).otherwise(F.col("open")).cast("int")
+    small = [TaskModel("trees", BoostedTrees(20, 0.1, 4, True)), TaskModel("logistic", Logistic())]
+    before, after = (
+        {r["model"]: r["p_open"] for r in scores(rows, small, {"all": features}).where(F.col("row_key") == own).collect()}
+        for rows in (folded, folded.withColumn("open", flip))
+    )
+    assert len(before) == 2 and before == after
 
 
-def test_balanced_bag_has_equal_classes(spark):
-    df = planted(spark)
-    bag = models.balanced_bag(df, 3, 42, "open")
-    counts = {r["open"]: r["count"] for r in bag.groupBy("open").count().collect()}
-    assert counts[0] == counts[1]
-
-
-def test_fit_slots_follow_the_driver_heap(spark):
-    assert models.driver_heap_gb(spark) >= 1.0
-    slots = models.fit_slots(spark)
-    assert slots is models.fit_slots(spark)
+def test_shuffled_labels_score_near_chance_on_the_real_matrix(spark):
+    folded, features = matrix_rows(spark)
+    rows = folded.toPandas()
+    rows["open"] = rows["open"].sample(frac=1, random_state=3).to_numpy()
+    shuffled = spark.createDataFrame(rows, folded.schema)
+    oof = scores(shuffled, [TaskModel("trees", BoostedTrees(50, 0.1, 4, True))], {"all": features})
+    assert abs(metrics.classification_metrics(oof, ["model"]).first()["balanced_accuracy"] - 0.5) < 0.12
 
 
 def test_fit_report_describes_the_model(spark):
-    import os
-
-    from placepulse.plans import training
-
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     report = training.fit_report(spark, root, models.logistic_spec(), 3)
     params = {r["parameter"]: r["value"] for r in report.collect()}
@@ -121,14 +128,10 @@ def test_fit_report_describes_the_model(spark):
 
 
 def test_size_choice_prefers_the_smallest_best():
-    from placepulse.plans import training
-
     assert training.choose_size([(10, 0.66), (15, 0.68), (20, 0.68), (25, 0.67)]) == 15
 
 
 def test_selected_matrix_keeps_top_features_or_all(spark):
-    from placepulse.plans import training
-
     df = spark.createDataFrame([("a", 1.0, 2.0, 3.0, 1)], "id string, f1 double, f2 double, f3 double, open int")
     ranking = ["f2", "f1", "f3"]
     cut = training.select_features_from(df, ranking, [(1, 0.6), (2, 0.7), (3, 0.65)])
@@ -137,34 +140,28 @@ def test_selected_matrix_keeps_top_features_or_all(spark):
     assert whole.columns == ["id", "f2", "f1", "f3", "open"]
 
 
-def test_bagged_stumps_score_every_test_row(spark):
-    df = planted(spark, n=200)
-    train = df.where(F.col("id") < "r150")
-    test = df.where(F.col("id") >= "r150")
-    scored = models.undersampled_ensemble_scores(train, test, ["x1", "x2"], bags=3, trees=5)
-    rows = scored.collect()
-    assert len(rows) == test.count()
-    assert all(0.0 <= r["p_open"] <= 1.0 for r in rows)
+def test_size_sweep_scores_every_size(spark):
+    df = keyed(planted(spark))
+    sweep = training.sweep_sizes(df, ["x1", "x2"], [1, 2, 5], TaskModel("trees", BoostedTrees(10, 0.2, 3, True)))
+    assert [n for n, _ in sweep] == [1, 2] and all(score > 0.7 for _, score in sweep)
 
 
-def test_experiment_suite_laws(spark):
-    import os
+def test_importances_rank_every_feature(spark):
+    df = keyed(planted(spark))
+    ranked = training.importance_rows(df)
+    assert [(r[0], r[2]) for r in ranked] == [("x1", 1), ("x2", 2)]
 
-    from placepulse.plans import labels, training
 
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    specs = [
-        models.balanced_boosting_spec(trees=3, depth=3),
-        models.plain_boosting_spec(trees=3, depth=3),
-        models.logistic_spec(max_iter=50),
-    ]
-    out = training.experiment_suite(spark, root, specs=specs).collect()
-    labelled = labels.matrix(spark, root, 3).count()
-    baseline = {(r["version"], r["model"]): r["rows"] for r in out if r["stage"] == "baseline"}
-    refined = {r["model"]: r["rows"] for r in out if r["stage"] == "refined"}
-    assert set(baseline) == {(v, s.name) for v in (2, 3) for s in specs}
-    assert all(n == labelled for n in baseline.values())
-    assert len(set(refined.values())) == 1 and next(iter(refined.values())) <= labelled
+def test_experiments_remove_exactly_the_suspect_rows(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    specs = [TaskModel("CatBoost", BoostedTrees(60, 0.2, 5, True)), TaskModel("Logistic Regression", Logistic())]
+    m = training.stored_matrix(spark, root, 3)
+    doubled = m.unionByName(m.withColumn("row_key", F.col("row_key") + 10**12))
+    out = training.run_experiments(spark, {3: doubled}, specs).collect()
+    scored = training.cross_validate(doubled, 3, specs[:1])
+    suspects = metrics.label_trust(scored).where("suspect").count()
+    rows = {(r["stage"], r["model"]): r["rows"] for r in out}
+    assert rows["baseline", "CatBoost"] == rows["baseline", "Logistic Regression"] == doubled.count()
+    assert rows["refined", "CatBoost"] == rows["refined", "Logistic Regression"] == doubled.count() - suspects
     for r in out:
-        for metric in ("balanced_accuracy", "macro_f1", "closed_precision", "closed_recall"):
-            assert 0.0 <= r[metric] <= 1.0
+        assert all(0.0 <= r[metric] <= 1.0 for metric in training.METRICS)
