@@ -35,6 +35,7 @@ RATE = 0.1
 PENALTY = 1.5e-3
 
 _WORD = re.compile(r"[^\W\d_]+")
+Words = tuple[str, ...]
 
 
 def words_of(text: str | None) -> set[str]:
@@ -59,7 +60,7 @@ class ToxicityModel:
 class _Texts:
     """Word presence of some texts as a sparse matrix: one entry per text and word."""
 
-    def __init__(self, texts: list[set[str]], places: dict[str, int]):
+    def __init__(self, texts: list[Words], places: dict[str, int]):
         held = [np.array([places[w] for w in words if w in places], dtype=np.int32) for words in texts]
         self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(h) for h in held])
         self.columns = np.concatenate([np.empty(0, dtype=np.int32), *held])
@@ -77,8 +78,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float) -> ToxicityModel:
-    """Fit on word sets of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
+def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> ToxicityModel:
+    """Fit on the distinct words of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
 
     Without confirmed or unlabelled texts every score is the prior.
     """
@@ -87,7 +88,7 @@ def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float) -> T
     if not positive or not unlabelled:
         return ToxicityModel({}, start)
     # Copies of one text are no further evidence for its words.
-    positive = [set(words) for words in sorted({tuple(sorted(words)) for words in positive})]
+    positive = sorted({tuple(sorted(words)) for words in positive})
     counts: dict[str, int] = {}
     for words in positive:
         for word in words:
@@ -117,8 +118,8 @@ def fit(positive: list[set[str]], unlabelled: list[set[str]], prior: float) -> T
     return ToxicityModel({vocabulary[i]: float(theta[i]) for i in kept}, float(theta[-1]))
 
 
-def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[set[str]]:
-    """Word sets of at most ``most`` documents among ``ids``, by a hash of the id."""
+def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[Words]:
+    """Distinct words of at most ``most`` documents among ``ids``, by a hash of the id."""
     drawn = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
@@ -129,7 +130,7 @@ def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[set[str]]:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = map_rows(rows, f"doc_id {kind}, words array<string>", words).orderBy("doc_id").toLocalIterator()
     # Interned, so that texts share the words that they have in common.
-    return [set(map(sys.intern, r.words)) for r in found]
+    return [tuple(map(sys.intern, r.words)) for r in found]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
