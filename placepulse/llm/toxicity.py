@@ -78,25 +78,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> ToxicityModel:
-    """Fit on the distinct words of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
-
-    Without confirmed or unlabelled texts every score is the prior.
-    """
-    prior = min(max(prior, 1e-3), 1 - 1e-3)
-    start = float(np.log(prior / (1 - prior)))
-    if not positive or not unlabelled:
-        return ToxicityModel({}, start)
-    # Copies of one text are no further evidence for its words.
-    positive = sorted({tuple(sorted(words)) for words in positive})
-    counts: dict[str, int] = {}
-    for words in positive:
-        for word in words:
-            counts[word] = counts.get(word, 0) + 1
-    vocabulary = sorted(w for w, n in counts.items() if n >= LEAST_TEXTS)
-    places = {w: i for i, w in enumerate(vocabulary)}
-    known, mixed = _Texts(positive, places), _Texts(unlabelled, places)
-    n = len(vocabulary)
+def descend(
+    known: _Texts, mixed: _Texts, prior: float, start: float, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Weights and bias of least corrected risk, with a penalty on each absolute weight."""
+    n = len(penalties)
     theta = np.append(np.zeros(n), start)
     first, second = np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, STEPS + 1):
@@ -112,10 +98,38 @@ def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> Toxicit
         second = 0.999 * second + 0.001 * gradient**2
         scale = np.sqrt(second / (1 - 0.999**step)) + 1e-8
         theta -= RATE * first / (1 - 0.9**step) / scale
-        shrink = RATE * PENALTY / scale[:-1]
+        shrink = RATE * penalties / scale[:-1]
         theta[:-1] = np.sign(theta[:-1]) * np.maximum(np.abs(theta[:-1]) - shrink, 0)
-    kept = np.flatnonzero(theta[:-1])
-    return ToxicityModel({vocabulary[i]: float(theta[i]) for i in kept}, float(theta[-1]))
+    return theta[:-1], float(theta[-1])
+
+
+def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> ToxicityModel:
+    """Fit on the distinct words of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
+
+    A first fit picks the words. The second one divides the penalty of each
+    by its squared weight: clear words get their full weight, so that one of
+    them is enough, and chance words lose theirs. Without confirmed or
+    unlabelled texts every score is the prior.
+    """
+    prior = min(max(prior, 1e-3), 1 - 1e-3)
+    start = float(np.log(prior / (1 - prior)))
+    if not positive or not unlabelled:
+        return ToxicityModel({}, start)
+    # Copies of one text are no further evidence for its words.
+    positive = sorted({tuple(sorted(words)) for words in positive})
+    counts: dict[str, int] = {}
+    for words in positive:
+        for word in words:
+            counts[word] = counts.get(word, 0) + 1
+    vocabulary = sorted(w for w, n in counts.items() if n >= LEAST_TEXTS)
+    penalties, bias = np.full(len(vocabulary), PENALTY), start
+    for _ in range(2):
+        places = {w: i for i, w in enumerate(vocabulary)}
+        weights, bias = descend(_Texts(positive, places), _Texts(unlabelled, places), prior, start, penalties)
+        kept = np.flatnonzero(weights)
+        vocabulary, weights = [vocabulary[i] for i in kept], weights[kept]
+        penalties = PENALTY / weights**2
+    return ToxicityModel(dict(zip(vocabulary, weights.tolist(), strict=True)), bias)
 
 
 def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[Words]:
