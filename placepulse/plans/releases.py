@@ -368,6 +368,9 @@ def build_truth_set(spark: SparkSession, root: str, city: str = "nyc") -> DataFr
 
 @dataclass(frozen=True)
 class MergedTruth:
+    """The cities' truth sets, all their rows together, and one row per id."""
+
+    cities: dict[str, DataFrame]
     before: DataFrame
     after: DataFrame
 
@@ -382,7 +385,7 @@ def merged_truth(spark: SparkSession, root: str, cities: tuple[str, ...] = ("nyc
     merged = stage_table(spark, merge_cities(sets), "truth-merged")
     both = concat_truth_sets(sets)
     stage_table(spark, profile.provenance_counts(both, merged), "truth-merged-counts")
-    return MergedTruth(both, merged)
+    return MergedTruth(dict(zip(cities, sets, strict=True)), both, merged)
 
 
 def merge_city_truth_sets(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ well, and every report is a query over that one table.
 
 from __future__ import annotations
 
+import functools
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,10 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def keyed_matrix(spark: SparkSession, m: DataFrame, version: int) -> DataFrame:
-    """A matrix with one-hot columns and a ``row_key`` of its own for every row, written."""
-    keyed = matrices.one_hot_columns(m, version).withColumn("row_key", F.monotonically_increasing_id())
+    """A matrix with one-hot columns and a ``row_key`` for every row, its own unless it has one, written."""
+    keyed = matrices.one_hot_columns(m, version)
+    if "row_key" not in keyed.columns:
+        keyed = keyed.withColumn("row_key", F.monotonically_increasing_id())
     return stage_table(spark, keyed, f"matrix-v{version}")
 
 
@@ -168,6 +171,24 @@ def merged_city_experiments(spark: SparkSession, root: str, specs: list[TaskMode
     return run_experiments(spark, {3: keyed_matrix(spark, merged, 3)}, specs)
 
 
+def two_city_experiments(spark: SparkSession, root: str, specs: list[TaskModel] | None = None) -> DataFrame:
+    """The experiments on each city's truth set and on the merged one, one after the other.
+
+    Rows and open share of each set are written beside the reports of its run.
+    """
+    from placepulse.plans.releases import merged_truth
+
+    truth = merged_truth(spark, root)
+    found = []
+    for name, rows in {**truth.cities, "combined": truth.after}.items():
+        m = keyed_matrix(spark, matrices.features_v3(rows, None, carry=["category_primary"]), 3)
+        shares = m.agg(F.count(F.lit(1)).alias("rows"), F.avg("open").alias("open_share"))
+        stage_table(spark, shares, f"report-matrix-{name}")
+        found.append(run_experiments(spark, {3: m}, specs).withColumn("dataset", F.lit(name)))
+    every = functools.reduce(DataFrame.unionByName, found)
+    return named_by_query(every).select("dataset", "stage", "model", *METRICS, "rows")
+
+
 # Queries that describe each model's settings, by the name in score tables.
 MODEL_QUERIES = {
     "CatBoost": "balanced_boosting_model",
@@ -178,6 +199,35 @@ MODEL_QUERIES = {
 }
 
 
+def named_by_query(rows: DataFrame) -> DataFrame:
+    """Replace model names by those of the queries that describe the models."""
+    name = F.create_map(*[F.lit(v) for pair in MODEL_QUERIES.items() for v in pair])
+    return rows.withColumn("model", name[F.col("model")])
+
+
+def compare_feature_versions(
+    spark: SparkSession, root: str, specs: list[TaskModel] | None = None
+) -> DataFrame:
+    """Whether version-2 features beat version 1: both cross-validated on the same places and folds.
+
+    Both matrices carry the key of the label row, from which the folds follow.
+    All metrics, the fit times and the best model per version are written
+    beside the result.
+    """
+    keyed = labels.labelled(spark, root).withColumn("row_key", F.monotonically_increasing_id())
+    keyed = stage_table(spark, keyed, "labels-keyed")
+    carry = ["category_primary", "row_key"]
+    specs = specs or crossval.default_models()
+    old = keyed_matrix(spark, matrices.features_v1(keyed, carry=carry), 1)
+    new = keyed_matrix(spark, matrices.features_v2(keyed, carry=carry), 2)
+    scored = cross_validate(old, 1, specs).unionByName(cross_validate(new, 2, specs))
+    board = stage_table(spark, leaderboard(scored, ["version", "model"]), "report-leaderboard")
+    stage_table(spark, fit_times(scored), "report-fit-times")
+    stage_table(spark, metrics.best_model_per_version(board, scored, 1), "report-best-model")
+    rows = board.where("version = 2").select("model", "rows")
+    return named_by_query(metrics.version_improvement(board, 1, 2).join(rows, "model"))
+
+
 def compare_five_models(spark: SparkSession, root: str) -> DataFrame:
     """Choose a classifier: five models cross-validated on the version-1 matrix.
 
@@ -189,8 +239,7 @@ def compare_five_models(spark: SparkSession, root: str) -> DataFrame:
     shares = shares.withColumn("features", F.lit(len(matrices.model_features(m))))
     stage_table(spark, shares, "report-matrix")
     stage_table(spark, fit_times(scored), "report-fit-times")
-    name = F.create_map(*[F.lit(v) for pair in MODEL_QUERIES.items() for v in pair])
-    return leaderboard(scored.withColumn("model", name[F.col("model")]), ["model"])
+    return leaderboard(named_by_query(scored), ["model"])
 
 
 # --- feature selection -------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placepulse.operators import crossval, metrics, models
 from placepulse.operators.crossval import TaskModel
 from placepulse.operators.task_models import BaggedStumps, BoostedTrees, Forest, Logistic
-from placepulse.plans import matrices, training
+from placepulse.plans import labels, matrices, training
 
 
 def planted(spark, n: int = 400, seed: int = 7, shuffle: bool = False):
@@ -165,3 +165,29 @@ def test_experiments_remove_exactly_the_suspect_rows(spark):
     assert rows["refined", "CatBoost"] == rows["refined", "Logistic Regression"] == doubled.count() - suspects
     for r in out:
         assert all(0.0 <= r[metric] <= 1.0 for metric in training.METRICS)
+
+
+SMALL = [TaskModel("CatBoost", BoostedTrees(40, 0.2, 4, True)), TaskModel("Logistic Regression", Logistic())]
+
+
+def test_versions_are_compared_on_the_same_rows(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = training.compare_feature_versions(spark, root, SMALL).collect()
+    labelled = labels.labelled(spark, root).where("label is not null").count()
+    assert sorted(r["model"] for r in rows) == ["balanced_boosting_model", "logistic_model"]
+    for r in rows:
+        assert r["rows"] == labelled
+        assert 0 <= r["base_score"] <= 1 and r["change"] == pytest.approx(r["new_score"] - r["base_score"])
+
+
+def test_each_city_and_the_merged_set_are_evaluated(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = training.two_city_experiments(spark, root, SMALL).collect()
+    rows = {}
+    for r in out:
+        rows.setdefault((r["dataset"], r["stage"]), set()).add(r["rows"])
+    assert len(out) == 12 and all(len(counts) == 1 for counts in rows.values())
+    for name in ("nyc", "sf", "combined"):
+        assert min(rows[name, "refined"]) <= min(rows[name, "baseline"])
+    merged = [r for r in out if (r["dataset"], r["stage"], r["model"]) == ("combined", "baseline", "balanced_boosting_model")]
+    assert merged[0]["balanced_accuracy"] > 0.55
