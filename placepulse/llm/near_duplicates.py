@@ -7,12 +7,15 @@ the 128 places, sometimes two, and documents with the same token there go to
 the same child. Similar documents stay together along some path with a
 probability that hardly falls with depth, unrelated ones part at once.
 Small nodes are compared exhaustively on the tokens; the best pairs are then
-confirmed on the full sets, and confirmed links make groups.
+confirmed on the full sets, and confirmed links make groups. Nodes with more
+similar pairs than that are compared once more, and every pair that still lies
+between two groups is confirmed too.
 
 Documents with equal sets are one row throughout, so copies cost nothing. A
 node that stays large holds many documents close to each other: it is
 compared in parts that share a few pivots, and only members that are close
-to no pivot are split further.
+to no pivot are split further. Once groups are known, members outside the
+node's largest group are compared with all parts of it.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placepulse.llm.batches import map_rows
@@ -35,7 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TOKENS = 128
 
-# Ten trees of depth three miss one pair in 30,000 at a similarity of 0.8.
+# Ten trees of depth three, with the estimate's cut-off below, miss one pair in
+# 9,000 at a similarity of 0.8.
 TREES = 10
 DEPTH = 3
 # Odds that a node picks a second place: 1.25 children per document make up
@@ -43,13 +47,18 @@ DEPTH = 3
 SECOND_PLACE = 0.25
 NODE_ROWS = 1000
 PIVOTS = 8
+# Independent ways down from a large node, so that similar members part no
+# more often there than in small ones.
+SUBTREES = 3
 # Similarity estimated from 128 tokens has a standard error of 0.035: pairs
-# from 0.1 below the threshold on are confirmed, members from 0.05 above it on
-# are surely linked to a pivot.
-BELOW, ABOVE = 0.1, 0.05
-# Partners that each document of a node proposes, besides a spanning tree.
+# from 0.16 below the threshold on are confirmed, members from 0.05 above it on
+# are most likely linked to a pivot.
+BELOW, ABOVE = 0.16, 0.05
+# Partners that each document of a node proposes at first, besides a spanning tree.
 PARTNERS = 4
 FIRST_LINKS = 3
+# Links confirmed at once between the same two groups; each round takes more.
+LINKS_BETWEEN, MORE_LINKS = 10, 20
 # Ids sent to every executor when texts are fetched for confirmation; a longer
 # list is joined by shuffling instead.
 BROADCAST_IDS = 4_000_000
@@ -127,19 +136,28 @@ def descend(node: np.ndarray, row: np.ndarray, tokens: np.ndarray, levels: int)
     return node, row
 
 
+def shared_tokens(
+    sizes: np.ndarray, tokens: np.ndarray, other_sizes: np.ndarray, other_tokens: np.ndarray, similarity: float
+) -> np.ndarray:
+    """How many tokens each row shares with each other row; 0 where the sizes rule a link out."""
+    shared = np.zeros((len(sizes), len(other_sizes)), dtype=np.int16)
+    for start in range(0, len(sizes), 32):
+        shared[start : start + 32] = (tokens[start : start + 32, None, :] == other_tokens).sum(axis=2)
+    # Sets of too different size cannot be similar enough.
+    least, most = np.minimum.outer(sizes, other_sizes), np.maximum.outer(sizes, other_sizes)
+    shared[least < similarity * most - 1e-9] = 0
+    return shared
+
+
 def propose_links(
     ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, similarity: float
-) -> Iterator[tuple[int, int, int]]:
-    """Pairs of a node worth confirming, with the number of tokens they share.
+) -> tuple[list[tuple[int, int, int]], bool]:
+    """The best pairs of a node, with the number of tokens they share, and whether more are near.
 
     All pairs are compared. Each row proposes its best partners, and a
-    maximum spanning forest keeps everything connected that may be linked.
+    maximum spanning forest connects everything that may be linked.
     """
-    shared = np.zeros((len(ids), len(ids)), dtype=np.int16)
-    for start in range(0, len(ids), 32):
-        shared[start : start + 32] = (tokens[start : start + 32, None, :] == tokens).sum(axis=2)
-    # Sets of too different size cannot be similar enough.
-    shared[np.minimum.outer(sizes, sizes) < similarity * np.maximum.outer(sizes, sizes) - 1e-9] = 0
+    shared = shared_tokens(sizes, tokens, sizes, tokens, similarity)
     np.fill_diagonal(shared, 0)
     least = (similarity - BELOW) * TOKENS
     pairs: set[tuple[int, int]] = set()
@@ -156,10 +174,8 @@ def propose_links(
             closer = (shared[i] > waiting) & (waiting >= 0)
             waiting[closer], parent[closer] = shared[i][closer], i
             waiting[i] = -1
-    for i, j in pairs:
-        a, b = sorted((int(ids[i]), int(ids[j])))
-        if a != b:
-            yield a, b, int(shared[i, j])
+    links = [(*sorted((int(ids[i]), int(ids[j]))), int(shared[i, j])) for i, j in pairs]
+    return links, int((shared >= least).sum()) > 2 * len(pairs)
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -204,9 +220,10 @@ def plant_trees(sets: DataFrame) -> DataFrame:
 
 
 def split_further(members: DataFrame) -> DataFrame:
-    """Two levels down for members of large nodes that are close to no pivot: id, node.
+    """Two levels down for members of large nodes that are close to no pivot: id, node, child.
 
-    ``members`` has id, node, tokens and the node's ``pivots``.
+    ``members`` has id, node, tokens and the node's ``pivots``. A member close
+    to a pivot gives one row without a child.
     """
     close = (SIMILARITY + ABOVE) * TOKENS
 
@@ -214,42 +231,60 @@ def split_further(members: DataFrame) -> DataFrame:
         while own := list(itertools.islice(rows, 500)):
             ids, nodes, tokens, pivots = zip(*own, strict=True)
             mine = _tokens(tokens)
-            loose = [i for i, p in enumerate(pivots) if ((_tokens(p) == mine[i]).sum(axis=1) < close).all()]
-            if loose:
-                node = np.array([nodes[i] for i in loose], dtype=np.int64).view(np.uint64)
-                node, row = descend(node, np.array(loose), mine, 2)
-                yield from zip([ids[i] for i in row.tolist()], _signed(node), strict=True)
+            near = [((_tokens(p) == mine[i]).sum(axis=1) >= close).any() for i, p in enumerate(pivots)]
+            yield from ((ids[i], nodes[i], None) for i, n in enumerate(near) if n)
+            loose = np.flatnonzero(~np.array(near))
+            if len(loose):
+                node = np.array(nodes, dtype=np.int64).view(np.uint64)[loose]
+                ways = np.arange(1, SUBTREES + 1, dtype=np.uint64) * _ODD
+                child, row = descend(_mixed(np.add.outer(node, ways)).ravel(), np.repeat(loose, SUBTREES), mine, 2)
+                for i, c in zip(row.tolist(), _signed(child), strict=True):
+                    yield ids[i], nodes[i], c
 
-    return map_rows(members.select("id", "node", "tokens", "pivots"), "id long, node long", run)
+    return map_rows(members.select("id", "node", "tokens", "pivots"), "id long, node long, child long", run)
 
 
 def compare_nodes(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare the members (id, size, tokens) of every (node, part); returns a, b, shared."""
+    """Compare the members (id, size, tokens) of every (node, part); returns a, b, shared, crowded.
+
+    A node with more similar pairs than are returned gives a row with its
+    name as ``crowded`` and nothing else.
+    """
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for _, own in itertools.groupby(rows, key=lambda row: row[:2]):
+        for (node, _), own in itertools.groupby(rows, key=lambda row: row[:2]):
             _, _, ids, sizes, tokens = zip(*own, strict=True)
             if len(ids) > 1:
-                yield from propose_links(np.array(ids), np.array(sizes), _tokens(tokens), similarity)
+                links, more = propose_links(np.array(ids), np.array(sizes), _tokens(tokens), similarity)
+                yield from ((a, b, shared, None) for a, b, shared in links)
+                if more:
+                    yield None, None, None, node
 
     ordered = (
         members.select("node", "part", "id", "size", "tokens")
         .repartition("node", "part")
         .sortWithinPartitions("node", "part")
     )
-    return map_rows(ordered, "a long, b long, shared int", run)
+    return map_rows(ordered, "a long, b long, shared int, crowded long", run)
 
 
-def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets (id, size, tokens) that may be similar enough: a, b, shared."""
+def candidate_links(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The best pairs of sets (id, size, tokens), and the members of nodes that hold more.
+
+    The pairs have a, b, shared; the members id, node and ``settled``, which is
+    false for those of a large node that its child nodes compare with each other.
+    """
     spark = sets.sparkSession
-    found = []
+    found, crowded = [], []
     nodes = stage_table(spark, plant_trees(sets), "tree-nodes")
     while True:
         counts = stage_table(spark, nodes.groupBy("node").count().where("count > 1"), "node-counts")
         members = nodes.join(counts, "node").join(sets, "id")
         small = members.where(F.col("count") <= NODE_ROWS).withColumn("part", F.lit(0))
-        found.append(stage_table(spark, compare_nodes(small, similarity), "links"))
+        links = stage_table(spark, compare_nodes(small, similarity), "links")
+        found.append(links)
+        more = links.where("crowded is not null").select(F.col("crowded").alias("node"))
+        crowded.append(nodes.join(more, "node").select("id", "node", F.lit(True).alias("settled")))
         if counts.where(F.col("count") > NODE_ROWS).isEmpty():
             break
         large = stage_table(spark, members.where(F.col("count") > NODE_ROWS), "large-nodes")
@@ -263,8 +298,79 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
         )
         found.append(stage_table(spark, compare_nodes(dealt.unionByName(everywhere), similarity), "links"))
         beside = pivots.groupBy("node").agg(F.collect_list("tokens").alias("pivots"))
-        nodes = stage_table(spark, split_further(large.join(beside, "node")), "tree-nodes")
-    return functools.reduce(DataFrame.union, found).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+        split = stage_table(spark, split_further(large.join(beside, "node")), "split-nodes")
+        nodes = split.where("child is not null").select("id", F.col("child").alias("node"))
+    links = functools.reduce(DataFrame.union, found).where("crowded is null")
+    return (
+        links.groupBy("a", "b").agg(F.max("shared").alias("shared")),
+        functools.reduce(DataFrame.union, crowded),
+    )
+
+
+def links_between_groups(crowded: DataFrame, sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs of crowded nodes whose ends lie in different groups: a, b, shared.
+
+    Of two such ends, one at least is outside the node's largest group. These
+    members are compared with all others, block against block; pairs of
+    members that are both not ``settled`` are left to the child nodes.
+    """
+    own = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own = stage_table(sets.sparkSession, own, "crowded-nodes")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.sum(rows) / NODE_ROWS).cast("int")
+
+    per_group = own.groupBy("node", "component").agg(
+        F.count("*").alias("every"), F.count_if("settled").alias("firm")
+    )
+    home = per_group.groupBy("node").agg(F.max_by("component", F.struct("every", "component")).alias("home"))
+    outer = F.col("component") != F.col("home")
+    per_node = (
+        per_group.join(home, "node")
+        .groupBy("node", "home")
+        .agg(
+            blocks(F.when(outer, F.col("firm")).otherwise(0)).alias("outer_firm"),
+            blocks(F.when(outer, F.col("every") - F.col("firm")).otherwise(0)).alias("outer_loose"),
+            blocks(F.col("firm")).alias("all_firm"),
+            blocks(F.col("every") - F.col("firm")).alias("all_loose"),
+        )
+        .where("outer_firm + outer_loose > 0 and all_firm > 0")
+    )
+    own = own.join(per_node, "node").join(sets, "id")
+
+    def dealt(mine: str, others: str) -> tuple[Column, Column]:
+        """The block of a member, and the blocks it meets; those of loose members are below 0."""
+        place = F.xxhash64("id", "node")
+        block = F.when(F.col("settled"), F.pmod(place, F.col(f"{mine}_firm"))).otherwise(
+            -1 - F.pmod(place, F.col(f"{mine}_loose"))
+        )
+        first = F.when(F.col("settled"), -F.col(f"{others}_loose")).otherwise(0)
+        last = F.col(f"{others}_firm") - 1
+        return block.cast("int"), F.explode(F.when(first <= last, F.sequence(first, last)))
+
+    block, met = dealt("outer", "all")
+    columns = ["id", "size", "tokens", "component"]
+    left = own.where(outer).select("node", block.alias("block"), met.alias("part"), F.lit(0).alias("side"), *columns)
+    block, met = dealt("all", "outer")
+    right = own.select("node", met.alias("block"), block.alias("part"), F.lit(1).alias("side"), *columns)
+    key = ["node", "block", "part"]
+    least = (similarity - BELOW) * TOKENS
+
+    def run(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for _, own in itertools.groupby(rows, key=lambda row: row[:3]):
+            sides = [list(side) for _, side in itertools.groupby(own, key=lambda row: row[3])]
+            if len(sides) < 2:
+                continue
+            (ids, sizes, tokens, groups), (others, *other, other_groups) = (
+                (np.array(i), np.array(s), _tokens(t), np.array(g))
+                for _, _, _, _, i, s, t, g in (zip(*side, strict=True) for side in sides)
+            )
+            shared = shared_tokens(sizes, tokens, *other, similarity)
+            for i, j in np.argwhere((shared >= least) & np.not_equal.outer(groups, other_groups)):
+                yield *sorted((int(ids[i]), int(others[j]))), int(shared[i, j])
+
+    ordered = left.union(right).repartition(*key).sortWithinPartitions(*key, "side")
+    return map_rows(ordered, "a long, b long, shared int", run).distinct()
 
 
 def confirm_links(links: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
@@ -297,11 +403,14 @@ def confirm_links(links: DataFrame, docs: DataFrame, shingle_words: int, similar
     return stage_table(spark, map_rows(pairs.select("a", "b", "one", "other"), "a long, b long", check), "confirmed")
 
 
-def link_groups(links: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def link_groups(
+    links: DataFrame, crowded: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, similarity: float
+) -> DataFrame:
     """Groups of ids that confirmed links connect: id, component.
 
     The best links of each document are confirmed first. Most others then lie
-    inside a group and need no check; those between groups are all checked.
+    inside a group and need no check; those between groups are all checked,
+    the best of each two groups first.
     """
     spark = links.sparkSession
     links = stage_table(spark, links, "candidates")
@@ -311,20 +420,23 @@ def link_groups(links: DataFrame, docs: DataFrame, shingle_words: int, similarit
     first = stage_table(spark, first.select("a", "b").distinct(), "first-links")
     sure = confirm_links(first, docs, shingle_words, similarity)
     groups = connected_components(sure)
-
-    def group_of(end: str) -> DataFrame:
-        return groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
-
-    rest = (
-        links.join(first, ["a", "b"], "left_anti")
-        .join(group_of("a"), "a", "left")
-        .join(group_of("b"), "b", "left")
-        .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
-    )
-    rest = stage_table(spark, rest.select("a", "b"), "links-between")
-    if rest.isEmpty():
-        return groups
-    return connected_components(sure.union(confirm_links(rest, docs, shingle_words, similarity)))
+    rest = links.union(links_between_groups(crowded, sets, groups, similarity)).distinct()
+    rest = rest.join(first, ["a", "b"], "left_anti")
+    at_once = LINKS_BETWEEN
+    while True:
+        for end in ("a", "b"):
+            own = groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+            rest = rest.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        two = [F.least("a_group", "b_group"), F.greatest("a_group", "b_group")]
+        best = Window.partitionBy(*two).orderBy(F.desc("shared"), "a", "b")
+        rest = rest.where("a_group <> b_group").select("a", "b", "shared", F.row_number().over(best).alias("place"))
+        rest = stage_table(spark, rest, "links-between")
+        if rest.isEmpty():
+            return groups
+        sure = sure.union(confirm_links(rest.where(F.col("place") <= at_once), docs, shingle_words, similarity))
+        groups = connected_components(sure)
+        rest = rest.where(F.col("place") > at_once).select("a", "b", "shared")
+        at_once *= MORE_LINKS
 
 
 def group_near_duplicates(
@@ -348,8 +460,9 @@ def group_near_duplicates(
         F.first("tokens").alias("tokens"),
     )
     sets = stage_table(spark, sets, "distinct-sets")
-    links = candidate_links(sets.select("id", "size", "tokens"), similarity)
-    groups = link_groups(links, docs, shingle_words, similarity)
+    compared = sets.select("id", "size", "tokens")
+    links, crowded = candidate_links(compared, similarity)
+    groups = link_groups(links, crowded, compared, docs, shingle_words, similarity)
     # Only sets with copies or links need a partner to learn their group.
     known = (
         sets.join(groups, "id", "left")

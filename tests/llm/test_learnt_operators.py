@@ -66,6 +66,41 @@ def test_large_nodes_keep_groups_together(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def varied(chance, base, most):
+    """A copy of a list of words with fewer than ``most`` of them replaced."""
+    copy = list(base)
+    for place in chance.integers(0, len(base), int(chance.integers(0, most))):
+        copy[place] = f"x{chance.integers(0, 10**9)}"
+    return copy
+
+
+def linked_groups(texts):
+    """The smallest index that exact links between sets of words reach, for every text."""
+    group = np.arange(len(texts))
+    sets = [set(t) for t in texts]
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if group[i] != group[j] and len(one & other) >= 0.8 * len(one | other) - 1e-9:
+                group[group == max(group[i], group[j])] = min(group[i], group[j])
+    return group.tolist()
+
+
+def grouped(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs, shingle_words=1).collect()
+    return [r.component_id for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_families_with_few_links_between_them_are_one_group(spark):
+    chance = np.random.default_rng(6)
+    texts = []
+    for family in range(30):
+        base = [f"w{family}x{i}" for i in range(200)]
+        sister = base[:-20] + [f"v{family}x{i}" for i in range(20)]
+        texts += [varied(chance, words, 12) for words in (base, sister) for _ in range(12)]
+    assert grouped(spark, texts) == linked_groups(texts)
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     chance = np.random.default_rng(5)
     centres = chance.normal(size=(30, 16))
