@@ -294,11 +294,12 @@ def candidate_links(sets: DataFrame, similarity: float) -> tuple[DataFrame, Data
         parts = F.ceil(F.col("count") / NODE_ROWS).cast("int")
         everywhere = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         dealt = large.join(pivots.select("node", "id"), ["node", "id"], "left_anti").withColumn(
-            "part", F.pmod(F.xxhash64("id"), parts).cast("int")
+            "part", F.pmod(F.xxhash64("id", "node"), parts).cast("int")
         )
         found.append(stage_table(spark, compare_nodes(dealt.unionByName(everywhere), similarity), "links"))
         beside = pivots.groupBy("node").agg(F.collect_list("tokens").alias("pivots"))
         split = stage_table(spark, split_further(large.join(beside, "node")), "split-nodes")
+        crowded.append(split.select("id", "node", F.col("child").isNull().alias("settled")).distinct())
         nodes = split.where("child is not null").select("id", F.col("child").alias("node"))
     links = functools.reduce(DataFrame.union, found).where("crowded is null")
     return (

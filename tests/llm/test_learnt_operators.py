@@ -101,6 +101,16 @@ def test_families_with_few_links_between_them_are_one_group(spark):
     assert grouped(spark, texts) == linked_groups(texts)
 
 
+def test_outer_members_of_large_nodes_find_their_only_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 20)
+    chance = np.random.default_rng(7)
+    base = [f"w{i}" for i in range(200)]
+    texts = [varied(chance, base, 12) for _ in range(150)]
+    # Each outer text is a changed copy of one member, too far from most others.
+    texts += [[*texts[i][:-20], *(f"v{i}x{k}" for k in range(20))] for i in range(0, 150, 3)]
+    assert grouped(spark, texts) == linked_groups(texts)
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     chance = np.random.default_rng(5)
     centres = chance.normal(size=(30, 16))
