@@ -80,19 +80,15 @@ def near_pairs(places: DataFrame, points: DataFrame, radius: float = RADIUS) ->
 def proximity_join(places: DataFrame, points: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Left proximity join: every place row with each point near it, or once with nulls.
 
-    ``places`` holds id, lon, lat. The points near each distinct location are
-    gathered first, so repeated rows are compared once; a place row without
-    any point near it gives one row with null point_id and mobility_intensity.
+    ``places`` holds id, lon, lat. Pairs stay rows throughout, so a location
+    with very many points can be split among tasks; a place row without any
+    point near it gives one row with null point_id and mobility_intensity.
     """
     rows = places.select("id", "lon", "lat")
-    near = (
-        near_pairs(rows.select("lon", "lat").distinct(), points, radius)
-        .groupBy("lon", "lat")
-        .agg(F.collect_list(F.struct("point_id", "mobility_intensity")).alias("_near"))
-    )
-    return rows.join(near, ["lon", "lat"], "left").select("id", F.explode_outer("_near").alias("_point")).select(
-        "id", "_point.point_id", "_point.mobility_intensity"
-    )
+    columns = ["id", "point_id", "mobility_intensity"]
+    busy = near_pairs(rows.select("lon", "lat").distinct(), points, radius).select("lon", "lat").distinct()
+    alone = rows.join(busy, ["lon", "lat"], "left_anti").select("id")
+    return near_pairs(rows, points, radius).select(columns).unionByName(alone, allowMissingColumns=True)
 
 
 def activity_per_place(places: DataFrame, points: DataFrame, radius: float = RADIUS) -> DataFrame:

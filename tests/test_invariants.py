@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from placepulse.operators import features as feat
 from placepulse.operators.releases import class_capped_sample
+from placepulse.operators import spatial as operators
 from placepulse.plans import labels, matrices, releases, spatial
 from placepulse.sources import tables
 from placepulse.sources.sinks import stage_table
@@ -97,6 +98,16 @@ def test_no_python_per_row_and_no_nested_loop(spark):
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
+def test_proximity_join_keeps_pairs_as_rows(spark):
+    places = [("a", 0.0, 0.0), ("a", 0.0, 0.0), (None, 0.0, 0.0), ("b", 5.0, 5.0), ("c", None, 1.0)]
+    points = spark.createDataFrame([(1, 0.0, 0.0001, 7), (2, 0.0001, 0.0, 8)], "point_id int, lon double, lat double, mobility_intensity int")
+    df = operators.proximity_join(spark.createDataFrame(places, "id string, lon double, lat double"), points)
+    found = sorted((r.id or "", r.point_id or 0, r.mobility_intensity or 0) for r in df.collect())
+    near = [(i, *p) for i in ("", "a", "a") for p in ((1, 7), (2, 8))]
+    assert found == sorted([*near, ("b", 0, 0), ("c", 0, 0)])
+    assert "collect_list" not in plan_text(df)
+
+
 def test_bbox_filter_reaches_the_scan(spark):
     df = releases.bbox_filter_city(spark, root(), "sf")
     text = df._jdf.queryExecution().executedPlan().toString()
