@@ -18,8 +18,10 @@ BYTES_PER_BATCH = 16 << 20
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a stream of batches as tuples, converted a slice at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-            part = batch.slice(start, ROWS_PER_BATCH)
+        fitting = BYTES_PER_BATCH * batch.num_rows // max(batch.nbytes, 1)
+        size = max(1, min(ROWS_PER_BATCH, fitting))
+        for start in range(0, batch.num_rows, size):
+            part = batch.slice(start, size)
             yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placepulse.llm import byte_bpe, decontaminate, license_scan, near_duplicates, neighbours, sanitise, secret_scan, spans, toxicity, warc
+from placepulse.llm import byte_bpe, decontaminate, license_scan, near_duplicates, neighbours, quality, sanitise, secret_scan, spans, toxicity, warc
 from placepulse.sources.tables import read_table
 
 
@@ -110,3 +110,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs, and which one of each to keep."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.group_near_duplicates(docs, shingle_words=2)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, from rules that saw no label of the held-out third."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_on(docs, read_table(spark, folder, "labels"))
+    return quality.score_texts(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted"
+    )
