@@ -21,8 +21,8 @@ MODEL_ORDER = ["CatBoost", "XGBoost", "Logistic Regression"]
 # Segments are scored only when they hold more rows than this.
 MIN_SEGMENT_ROWS = 30
 
-# Score ranges used to spread the exact AUC over tasks.
-AUC_BUCKETS = 1024
+# Score ranges that spread the exact AUC over tasks.
+RANGES_PER_HALVING = 256
 
 
 def confusion_counts(df: DataFrame, by: list[str], truth: str = "open", pred: str = "prediction") -> DataFrame:
@@ -79,59 +79,42 @@ def classification_metrics(df: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def score_range(score: Column) -> Column:
+    """Number of the range that a probability falls in, ascending with it.
+
+    Scores crowd near 0 and 1, so ranges narrow towards both ends: every
+    halving of the distance to the nearer end has ``RANGES_PER_HALVING``.
+    """
+    distance = F.least(score, F.lit(1.0) - score)
+    step = F.coalesce(F.floor(F.log2(distance) * RANGES_PER_HALVING), F.lit(-(1 << 30)))
+    return F.when(score < 0.5, step).otherwise(-step)
+
+
 def roc_auc(df: DataFrame, by: list[str], score: str = "p_open", truth: str = "open") -> DataFrame:
     """Exact ROC AUC per group, ties worth one half; null for a one-class group.
 
     AUC = sum over distinct scores s of pos(s) * (neg(< s) + neg(s) / 2) / (P * N).
-    Rows are first collapsed to distinct scores, so ties cost nothing.
-    The count of negatives below each score comes from score ranges:
-    per-range totals give each range's offset (a tiny table), and a window
-    inside each (group, range) adds the running count, so the work of one
-    group spreads over up to ``AUC_BUCKETS`` tasks.
+    Rows are first collapsed to distinct scores, so ties cost nothing. A window
+    inside each (group, range) counts the negatives below each score there;
+    each range then becomes one row, and a window over these few rows adds the
+    negatives of lower ranges. No group is sorted in one task.
     """
     s = F.col(score).cast("double")
-    scores = (
-        df.where(s.isNotNull())
-        .groupBy(*by, s.alias("_s"))
-        .agg(
-            F.count_if(F.col(truth) == 1).alias("_pos"),
-            F.count_if(F.col(truth) == 0).alias("_neg"),
-        )
-    )
-    # Scores may crowd near 0 and 1, so the ranges are cut at quantiles.
-    cuts = [i / AUC_BUCKETS for i in range(1, AUC_BUCKETS)]
-    bounds = scores.groupBy(*by).agg(F.percentile_approx("_s", cuts).alias("_bounds"))
-    scores = scores.join(bounds, by).withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_s"))))
-    scores = scores.drop("_bounds")
-    per_bucket = scores.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
-    offsets = per_bucket.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bneg").over(
-                Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(*by, "_b", "_offset")
-    local = F.coalesce(
-        F.sum("_neg").over(
-            Window.partitionBy(*by, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    ranked = scores.withColumn("_local", local).join(offsets, [*by, "_b"])
-    below = F.col("_offset") + F.col("_local")
-    return ranked.groupBy(*by).agg(
-        F.sum(F.col("_pos") * (below.cast("double") + F.col("_neg") / F.lit(2.0))).alias("_u"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    ).select(
-        *by,
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")).cast("double")).alias(
-            "roc_auc"
-        ),
+    scores = df.where(s.isNotNull()).groupBy(*by, score_range(s).alias("_range"), s.alias("_s")).agg(
+        F.count_if(F.col(truth) == 1).alias("_pos"), F.count_if(F.col(truth) == 0).alias("_neg")
     )
 
+    def lower(partition: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_neg").over(earlier), F.lit(0))
+
+    won = F.col("_pos") * (lower([*by, "_range"], "_s") + F.col("_neg") / 2)
+    ranges = scores.withColumn("_won", won).groupBy(*by, "_range").agg(*[F.sum(c).alias(c) for c in ("_won", "_pos", "_neg")])
+    ranges = ranges.withColumn("_won", F.col("_won") + F.col("_pos") * lower(by, "_range"))
+    totals = ranges.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("_won", "_pos", "_neg")])
+    pairs = (F.col("_pos") * F.col("_neg")).cast("double")
+    return totals.select(*by, F.when(pairs > 0, F.col("_won") / pairs).alias("roc_auc"))
+
 
 def cv_leaderboard(df: DataFrame, by: list[str] | None = None, fold: str = "fold") -> DataFrame:
     """Per group, the mean over folds of the five metrics (not pooled).

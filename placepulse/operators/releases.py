@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from placepulse.functions.geo import bbox_inside, city_box
+from placepulse.sources.sinks import stage_table
 from placepulse.sources.tables import release_rows
 
 # Values the diff carries: current value, else previous.
@@ -100,36 +101,82 @@ def tag_provenance(df: DataFrame, name: str, blank_sources: bool = True) -> Data
     return out
 
 
-# Hash ranges that class sizes are counted in before a sample is drawn.
+# Hash ranges that class sizes are counted in before a sample is drawn, and
+# parts that a class is split into while it is drawn.
 DRAW_BITS = 16
+DRAW_PARTS = 64
 
 
 def class_capped_sample(
     df: DataFrame, caps: dict[int, int] | None = None, seed: int = 42, label: str = "label"
 ) -> DataFrame:
-    """Exactly min(cap, n) rows per label, drawn without replacement.
+    """Exactly min(cap, n) rows per label, drawn without replacement in one pass.
 
-    Rows are drawn in the order of a seeded hash of their id. A first, narrow
-    pass counts rows per label and hash range; it gives the last range that a
-    class needs. Only rows up to there are ranked, hardly more than the cap.
+    Rows are drawn in the order of a seeded hash of their id. They are dealt
+    to parts by that hash; each part keeps no more rows of a label than its cap,
+    and what is left of all parts is ranked once more.
     """
     caps = caps or DEFAULT_CAPS
-    keyed = df.withColumn("_draw", F.xxhash64(F.lit(seed), "id"))
-    counted = (
-        keyed.where(F.col(label).isin(*caps))
-        .groupBy(label, F.shiftright("_draw", 64 - DRAW_BITS).alias("_range"))
-        .count()
+    cap = F.create_map(*[F.lit(v) for pair in caps.items() for v in pair])[F.col(label)]
+    keyed = df.where(F.col(label).isin(*caps)).withColumn("_draw", F.xxhash64(F.lit(seed), "id"))
+    for parts in ([label, F.pmod("_draw", F.lit(DRAW_PARTS))], [label]):
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy("_draw", "id"))
+        keyed = keyed.withColumn("_place", place).where(F.col("_place") <= cap)
+    return keyed.drop("_draw", "_place")
+
+
+def pair_counts(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """How many closed (n0) and open (n1) pairs the diff of two releases has per id.
+
+    Counting rows per id answers that without pairing them; only ids and
+    statuses are read.
+    """
+    closed = F.coalesce(F.col("operating_status") == "closed", F.lit(False))
+    rows = previous.select("id", F.lit(False).alias("_now"), F.lit(False).alias("_closed")).union(
+        current.select("id", F.lit(True), closed)
+    )
+    p, c, k = (F.col(name) for name in ("_p", "_c", "_k"))
+    per_id = rows.where("id is not null").groupBy("id").agg(
+        F.count_if(~F.col("_now")).alias("_p"), F.count_if("_now").alias("_c"), F.count_if("_closed").alias("_k")
+    )
+    return per_id.select(
+        "id",
+        F.when(c == 0, p).otherwise(F.greatest(p, F.lit(1)) * k).alias("n0"),
+        (F.greatest(p, F.lit(1)) * (c - k)).alias("n1"),
     )
-    so_far = F.sum("count").over(Window.partitionBy(label).orderBy("_range"))
-    cap = F.create_map(*[F.lit(v) for pair in caps.items() for v in pair])
-    enough = counted.withColumn("_so_far", so_far).where(F.col("_so_far") >= cap[F.col(label)])
-    last = {r[label]: r["_last"] for r in enough.groupBy(label).agg(F.min("_range").alias("_last")).collect()}
+
+
+def sampled_pairs(
+    previous: DataFrame, current: DataFrame, caps: dict[int, int] | None = None, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """Labelled pairs of two releases, exactly min(cap, n) per label, and the pairs per label before that.
+
+    Ids are chosen on counts of their pairs, in the order of a seeded hash.
+    Only the rows of chosen ids are then read in full and paired, so the wide
+    columns of all other places are never shuffled.
+    """
+    caps = caps or DEFAULT_CAPS
+    spark = previous.sparkSession
+    drawn = pair_counts(previous, current).withColumn("_draw", F.xxhash64(F.lit(seed), "id"))
+    drawn = stage_table(spark, drawn, "pairs-per-id")
+    reach = F.shiftright("_draw", 64 - DRAW_BITS)
+    # At most 2 ** DRAW_BITS rows, whatever the number of places.
+    ranges = drawn.groupBy(reach.alias("_range")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    so_far = Window.orderBy("_range")
+    found = ranges.select("_range", "n0", "n1", *[F.sum(f"n{v}").over(so_far).alias(f"_sum{v}") for v in (0, 1)])
+    ends = [F.min(F.when(F.col(f"_sum{v}") >= caps.get(v, 0), F.col("_range"))).alias(f"_last{v}") for v in (0, 1)]
+    totals = found.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *ends).first()
     near = F.lit(False)
     for value in caps:
-        in_reach = F.shiftright("_draw", 64 - DRAW_BITS) <= last[value] if value in last else F.lit(True)
-        near = near | ((F.col(label) == value) & in_reach)
-    place = F.row_number().over(Window.partitionBy(label).orderBy("_draw", "id"))
-    return keyed.where(near).withColumn("_place", place).where(F.col("_place") <= cap[F.col(label)]).drop("_draw", "_place")
+        last = totals[f"_last{value}"]
+        near = near | ((F.col(f"n{value}") > 0) & (F.lit(True) if last is None else reach <= last))
+    chosen = stage_table(spark, drawn.where(near).select("id"), "chosen-ids")
+    pairs = status_label(snapshot_diff(*(rows.join(chosen, "id", "left_semi") for rows in (previous, current))))
+    counts = [(v, totals[f"n{v}"], min(totals[f"n{v}"], caps[v])) for v in sorted(caps) if totals[f"n{v}"]]
+    return (
+        class_capped_sample(pairs, caps, seed),
+        spark.createDataFrame(counts, "label int, rows_before long, rows_after long"),
+    )
 
 
 def fetch_by_ids(release: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ included; rows without a label are dropped afterwards and ``label`` becomes
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def features_v1(
     """Version-1 matrix: 28 fixed features, category_simple and open."""
     rows = stage_table(
         labelled.sparkSession,
-        _kept_columns(row_features(feat.prepare_places(labelled), 1, as_of), 1, carry or []),
+        kept_columns(row_features(feat.prepare_places(labelled), 1, as_of), 1, carry or []),
         "rows-v1",
     )
     vocab = fitted.vocabulary(rows)
@@ -98,7 +99,7 @@ def features_v1(
     return _finish(rows, 1, carry or [])
 
 
-def _kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
+def kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
     """Only what the fits and the final matrix read, so the stored rows hold no JSON text."""
     wanted = ["id", "label", "category_primary", "days_since_latest_update", "avg_days_since_update"]
     wanted += FIXED_FEATURES[version] + list(extra)
@@ -106,14 +107,34 @@ def _kept_columns(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
     return rows.select(*present)
 
 
+@dataclass(frozen=True)
+class FittedFeatures:
+    """What versions 2 and 3 learn from a whole table, to be applied to its own or to other rows."""
+
+    vocabulary: list[str]
+    churn: fitted.ChurnRates
+    recency: fitted.RecencyComponent
+
+
+def fit_features(rows: DataFrame) -> FittedFeatures:
+    """Vocabulary, closed shares per category and recency component of rows with row features."""
+    return FittedFeatures(
+        fitted.vocabulary(rows),
+        fitted.fit_churn_rates(rows),
+        fitted.fit_recency_component(rows, "days_since_latest_update", "avg_days_since_update"),
+    )
+
+
+def apply_features(rows: DataFrame, fit: FittedFeatures) -> DataFrame:
+    """Add the fitted columns to rows with row features."""
+    rows = fitted.apply_churn_rates(feat.category_simple(rows, fit.vocabulary), fit.churn)
+    return fitted.recency_pca(rows, fitted=fit.recency).drop("explained_variance_ratio")
+
+
 def _fit_and_transform(rows: DataFrame, version: int, extra: list[str]) -> DataFrame:
     # Three fits and the final projection read the same decoded rows.
-    rows = stage_table(rows.sparkSession, _kept_columns(rows, version, extra), f"rows-v{version}")
-    vocab = fitted.vocabulary(rows)
-    rows = feat.category_simple(rows, vocab)
-    rows = fitted.category_churn_risk(rows)
-    rows = fitted.recency_pca(rows).drop("explained_variance_ratio")
-    return _finish(rows, version, extra)
+    rows = stage_table(rows.sparkSession, kept_columns(rows, version, extra), f"rows-v{version}")
+    return _finish(apply_features(rows, fit_features(rows)), version, extra)
 
 
 def features_v2(

@@ -22,6 +22,7 @@ from placepulse.operators.releases import (
     bbox_filter,
     class_capped_sample,
     lookup_place,
+    sampled_pairs,
     snapshot_diff,
     status_label,
     tag_provenance,
@@ -318,7 +319,7 @@ def build_truth(
     seed: int = 42,
     blank_sources: bool = True,
 ) -> TruthSet:
-    """Label, sample, tag and stack one city's truth set (lazy).
+    """Label, sample, tag and stack one city's truth set.
 
     Both releases are cut to the box before the diff, so a place that moved
     out of the box counts as closed. The sample keeps exactly min(cap, n)
@@ -331,18 +332,25 @@ def build_truth(
         previous, current = tables.latest_two_releases(releases_df)
     prev_rows = tables.release_rows(releases_df, previous).where(bbox_inside(box))
     curr_rows = tables.release_rows(releases_df, current).where(bbox_inside(box))
-    labelled = status_label(snapshot_diff(prev_rows, curr_rows))
-    caps = caps or DEFAULT_CAPS
-    sampled = class_capped_sample(labelled, caps, seed)
+    return truth_of_snapshots(prev_rows, curr_rows, city, hand, caps, seed, blank_sources)
+
+
+def truth_of_snapshots(
+    previous: DataFrame,
+    current: DataFrame,
+    city: str,
+    hand: DataFrame | None = None,
+    caps: dict[int, int] | None = None,
+    seed: int = 42,
+    blank_sources: bool = True,
+) -> TruthSet:
+    """The truth set of two releases that are already cut to a city."""
+    sampled, counts = sampled_pairs(previous, current, caps, seed)
     tagged = tag_provenance(sampled, f"overture_{city}", blank_sources)
     encoded = encode_nested(tagged, [*ENCODED_COLUMNS, *[f"base_{c}" for c in ENCODED_COLUMNS]])
     if hand is not None:
         hand = hand.withColumn("source_dataset", F.lit("season2"))
-    table = union_labelled(hand, encoded)
-    before = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows_before"))
-    cap = F.create_map(*[F.lit(v) for pair in caps.items() for v in pair])
-    counts = before.withColumn("rows_after", F.least("rows_before", cap[F.col("label")]))
-    return TruthSet(table, counts)
+    return TruthSet(union_labelled(hand, encoded), counts)
 
 
 def city_truth_set(

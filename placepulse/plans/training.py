@@ -35,12 +35,14 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def with_row_key(m: DataFrame) -> DataFrame:
+    """A matrix with a ``row_key`` for every row, its own if it has one; store it before using the key."""
+    return m if "row_key" in m.columns else m.withColumn("row_key", F.monotonically_increasing_id())
+
+
 def keyed_matrix(spark: SparkSession, m: DataFrame, version: int) -> DataFrame:
-    """A matrix with one-hot columns and a ``row_key`` for every row, its own unless it has one, written."""
-    keyed = matrices.one_hot_columns(m, version)
-    if "row_key" not in keyed.columns:
-        keyed = keyed.withColumn("row_key", F.monotonically_increasing_id())
-    return stage_table(spark, keyed, f"matrix-v{version}")
+    """The stored matrix with one-hot columns and a ``row_key`` for every row."""
+    return stage_table(spark, with_row_key(matrices.one_hot_columns(m, version)), f"matrix-v{version}")
 
 
 def stored_matrix(spark: SparkSession, root: str, version: int) -> DataFrame:

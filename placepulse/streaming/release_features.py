@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from placepulse.functions.recency import AS_OF
 from placepulse.operators import features as feat
+from placepulse.session import new_table_path
+from placepulse.sources.tables import table_path
 
 # Output columns of the streamed feature table.
 ROW_FEATURES = [
@@ -67,3 +69,14 @@ def stream_release_features(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def streamed_row_features(spark: SparkSession, root: str) -> DataFrame:
+    """Row features of every release row, with the release table read as a stream of files."""
+    source = table_path(root, "place_releases")
+    sink, progress = new_table_path(spark, "streamed-features"), new_table_path(spark, "stream-progress")
+    schema = spark.read.parquet(source).schema
+    # A stream reads a table that is a single file only if the path is a pattern.
+    pattern = table_path(root, "place_release[s]")
+    stream_release_features(spark, pattern, schema, sink, progress).awaitTermination()
+    return spark.read.parquet(sink).select(*ROW_FEATURES)
