@@ -144,11 +144,15 @@ def _unpack(ids: bytes) -> tuple[int, ...]:
     return struct.unpack(f"<{len(ids) // 4}I", ids)
 
 
+def ranks_from(vocabulary: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from a rank file's content."""
+    return {base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines()) if t}
+
+
 @functools.lru_cache(maxsize=2)
 def codec_from(vocabulary: bytes, pattern: str) -> BytePairCodec:
     """The codec of a rank file's content, built once per Python worker."""
-    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines()) if t}
-    return BytePairCodec(ranks, pattern)
+    return BytePairCodec(ranks_from(vocabulary), pattern)
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -184,9 +188,7 @@ def encode_texts(
     )
 
 
-def decode_ids(
-    encoded: DataFrame, vocabulary_path: str | None = None, pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def decode_ids(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, to a table of encoded texts.
 
     Null ids decode to no bytes. The other columns are kept; an earlier
@@ -197,9 +199,9 @@ def decode_ids(
     place = kept.columns.index("ids")
 
     def decode(rows: Iterator[tuple]) -> Iterable[tuple]:
-        codec = codec_from(shared.value, pattern)
+        spelt = {rank: token for token, rank in ranks_from(shared.value).items()}
         for row in rows:
-            yield *row, codec.decode(row[place] or b"")
+            yield *row, b"".join(map(spelt.__getitem__, _unpack(row[place] or b"")))
 
     schema = StructType([*kept.schema.fields, StructField("decoded", BinaryType())])
     return map_rows(kept, schema, decode)

@@ -8,8 +8,8 @@ the same child. Similar documents stay together along some path with a
 probability that hardly falls with depth, unrelated ones part at once.
 Small nodes are compared exhaustively on the tokens; the best pairs are then
 confirmed on the full sets, and confirmed links make groups. Nodes with more
-similar pairs than that are compared once more, and every pair that still lies
-between two groups is confirmed too.
+similar pairs than that are compared once more, on the full sets of members
+that are near another group, until no link between groups is left.
 
 Documents with equal sets are one row throughout, so copies cost nothing. A
 node that stays large holds many documents close to each other: it is
@@ -57,11 +57,8 @@ BELOW, ABOVE = 0.16, 0.05
 # Partners that each document of a node proposes at first, besides a spanning tree.
 PARTNERS = 4
 FIRST_LINKS = 3
-# Links confirmed at once between the same two groups; each round takes more.
-LINKS_BETWEEN, MORE_LINKS = 10, 20
-# Ids sent to every executor when texts are fetched for confirmation; a longer
-# list is joined by shuffling instead.
-BROADCAST_IDS = 4_000_000
+# A set of more shingles counts as several when blocks of full sets are cut.
+LONG_SET = 5000
 
 _WORD = re.compile("[^\x20\x09-\x0d]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -189,6 +186,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                 yield doc_id, len(shingles), key, minwise_tokens(shingles).tobytes()
             else:
                 yield doc_id, 0, None, None
+        _word_hash.cache_clear()
 
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), "text"),
@@ -308,21 +306,23 @@ def candidate_links(sets: DataFrame, similarity: float) -> tuple[DataFrame, Data
     )
 
 
-def links_between_groups(crowded: DataFrame, sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """All similar pairs of crowded nodes whose ends lie in different groups: a, b, shared.
+def crowded_blocks(crowded: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of crowded nodes in blocks that meet every pair of groups: node, block, part, side and the member.
 
-    Of two such ends, one at least is outside the node's largest group. These
-    members are compared with all others, block against block; pairs of
-    members that are both not ``settled`` are left to the child nodes.
+    Of two ends in different groups, one at least is outside the node's
+    largest group. These members (side 0) meet all others (side 1), block
+    against block; pairs of members that are both not ``settled`` are left to
+    the child nodes.
     """
     own = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own = own.join(sets.select("id", F.greatest(F.lit(1.0), F.col("size") / LONG_SET).alias("weight")), "id")
     own = stage_table(sets.sparkSession, own, "crowded-nodes")
 
     def blocks(rows: Column) -> Column:
         return F.ceil(F.sum(rows) / NODE_ROWS).cast("int")
 
     per_group = own.groupBy("node", "component").agg(
-        F.count("*").alias("every"), F.count_if("settled").alias("firm")
+        F.sum("weight").alias("every"), F.sum(F.when(F.col("settled"), F.col("weight")).otherwise(0)).alias("firm")
     )
     home = per_group.groupBy("node").agg(F.max_by("component", F.struct("every", "component")).alias("home"))
     outer = F.col("component") != F.col("home")
@@ -349,50 +349,119 @@ def links_between_groups(crowded: DataFrame, sets: DataFrame, groups: DataFrame,
         last = F.col(f"{others}_firm") - 1
         return block.cast("int"), F.explode(F.when(first <= last, F.sequence(first, last)))
 
-    block, met = dealt("outer", "all")
     columns = ["id", "size", "tokens", "component"]
+    block, met = dealt("outer", "all")
     left = own.where(outer).select("node", block.alias("block"), met.alias("part"), F.lit(0).alias("side"), *columns)
     block, met = dealt("all", "outer")
     right = own.select("node", met.alias("block"), block.alias("part"), F.lit(1).alias("side"), *columns)
-    key = ["node", "block", "part"]
-    least = (similarity - BELOW) * TOKENS
+    return left.union(right)
 
-    def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for _, own in itertools.groupby(rows, key=lambda row: row[:3]):
-            sides = [list(side) for _, side in itertools.groupby(own, key=lambda row: row[3])]
-            if len(sides) < 2:
+
+def _sides(rows: Iterator[tuple]) -> Iterator[tuple[tuple, list[tuple], list[tuple]]]:
+    """The two sides of every block that has both."""
+    for key, own in itertools.groupby(rows, key=lambda row: row[:3]):
+        sides = [list(side) for _, side in itertools.groupby(own, key=lambda row: row[3])]
+        if len(sides) == 2:
+            yield key, *sides
+
+
+def _near(one: list[tuple], other: list[tuple], similarity: float) -> np.ndarray:
+    """Which members of one side may be linked with which of the other, both in different groups."""
+    (sizes, tokens, groups), (sizes2, tokens2, groups2) = (
+        (np.array([r[5] for r in side]), _tokens(r[6] for r in side), np.array([r[7] for r in side])) for side in (one, other)
+    )
+    shared = shared_tokens(sizes, tokens, sizes2, tokens2, similarity)
+    return (shared >= (similarity - BELOW) * TOKENS) & np.not_equal.outer(groups, groups2)
+
+
+def in_both(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values a sorted set shares with each of the other sets."""
+    values = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]))
+
+
+def joining_links(one: list[tuple], other: list[tuple], similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between the sides that connect groups not connected before; each is confirmed on the full sets."""
+    near = _near(one, other, similarity)
+    names, places = np.unique([r[7] for r in (*one, *other)], return_inverse=True)
+    group, own = np.arange(len(names)), places[: len(one)]
+    theirs = places[len(one) :]
+    sets = [np.frombuffer(r[8], dtype=np.uint64) for r in other]
+    for i in np.flatnonzero(near.any(axis=1)):
+        mine = np.frombuffer(one[i][8], dtype=np.uint64)
+        waiting = np.flatnonzero(near[i] & (group[theirs] != group[own[i]]))
+        for start in range(0, len(waiting), 64):
+            part = waiting[start : start + 64]
+            part = part[group[theirs[part]] != group[own[i]]]
+            if not len(part):
                 continue
-            (ids, sizes, tokens, groups), (others, *other, other_groups) = (
-                (np.array(i), np.array(s), _tokens(t), np.array(g))
-                for _, _, _, _, i, s, t, g in (zip(*side, strict=True) for side in sides)
-            )
-            shared = shared_tokens(sizes, tokens, *other, similarity)
-            for i, j in np.argwhere((shared >= least) & np.not_equal.outer(groups, other_groups)):
-                yield *sorted((int(ids[i]), int(others[j]))), int(shared[i, j])
+            both = in_both(mine, [sets[j] for j in part])
+            every = len(mine) + np.array([len(sets[j]) for j in part]) - both
+            for j in part[both >= similarity * every - 1e-9]:
+                old, new = group[theirs[j]], group[own[i]]
+                if old != new:
+                    group[group == old] = new
+                    yield tuple(sorted((one[i][4], other[j][4])))
 
-    ordered = left.union(right).repartition(*key).sortWithinPartitions(*key, "side")
-    return map_rows(ordered, "a long, b long, shared int", run).distinct()
 
+def links_between_groups(
+    crowded: DataFrame, sets: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, similarity: float
+) -> DataFrame:
+    """Confirmed links (a, b) that connect groups within crowded nodes.
+
+    A first pass over tokens finds the members that are near another group. A
+    second one compares their full sets, and returns a link only if its ends
+    are not connected yet, fewer than there are groups in a block.
+    """
+    spark = sets.sparkSession
+    key = ["node", "block", "part"]
+    columns = "node long, block int, part int, side int, id long, size int, tokens binary, component long"
+
+    def meet(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for _, one, other in _sides(rows):
+            near = _near(one, other, similarity)
+            yield from (one[i] for i in np.flatnonzero(near.any(axis=1)))
+            yield from (other[j] for j in np.flatnonzero(near.any(axis=0)))
+
+    def join(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for _, one, other in _sides(rows):
+            yield from joining_links(one, other, similarity)
+
+    def ordered(members: DataFrame) -> DataFrame:
+        return members.repartition(*key).sortWithinPartitions(*key, "side")
+
+    members = map_rows(ordered(crowded_blocks(crowded, sets, groups)), columns, meet)
+    members = stage_table(spark, members, "near-other-groups")
+    full = shingle_sets(members.select(F.col("id").alias("doc_id")), docs, shingle_words)
+    members = ordered(members.join(full, "id").select(*members.columns, "shingles"))
+    return stage_table(spark, map_rows(members, "a long, b long", join), "joining-links")
 
-def confirm_links(links: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The links (a, b) whose full shingle sets are similar enough."""
-    spark = links.sparkSession
-    ids = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = stage_table(spark, ids, "link-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+
+def shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Full shingle sets of the documents among ``ids`` (doc_id): id, shingles."""
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         for doc_id, text in rows:
             yield doc_id, shingle_set(text, shingle_words).tobytes()
+        # Python workers outlive their tasks; leave the next ones their memory.
+        _word_hash.cache_clear()
 
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    ids = stage_table(docs.sparkSession, ids.distinct(), "wanted-ids")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id")
-    sets = stage_table(spark, map_rows(texts, "id long, shingles binary", run), "link-sets")
+    return stage_table(docs.sparkSession, map_rows(texts, "id long, shingles binary", run), "full-sets")
+
+
+def confirm_links(links: DataFrame, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The links (a, b) whose full shingle sets are similar enough."""
+    ids = links.select(F.col("a").alias("doc_id")).union(links.select("b"))
+    sets = shingle_sets(ids, docs, shingle_words)
 
     def check(rows: Iterator[tuple]) -> Iterable[tuple]:
         for a, b, one, other in rows:
             x, y = (np.frombuffer(s, dtype=np.uint64) for s in (one, other))
-            both = len(np.intersect1d(x, y, assume_unique=True))
+            both = int(in_both(x, [y])[0])
             if both >= similarity * (len(x) + len(y) - both) - 1e-9:
                 yield a, b
 
@@ -401,7 +470,8 @@ def confirm_links(links: DataFrame, docs: DataFrame, shingle_words: int, similar
         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
     )
-    return stage_table(spark, map_rows(pairs.select("a", "b", "one", "other"), "a long, b long", check), "confirmed")
+    found = map_rows(pairs.select("a", "b", "one", "other"), "a long, b long", check)
+    return stage_table(links.sparkSession, found, "confirmed")
 
 
 def link_groups(
@@ -411,7 +481,7 @@ def link_groups(
 
     The best links of each document are confirmed first. Most others then lie
     inside a group and need no check; those between groups are all checked,
-    the best of each two groups first.
+    and so is every near pair between groups within crowded nodes.
     """
     spark = links.sparkSession
     links = stage_table(spark, links, "candidates")
@@ -421,23 +491,15 @@ def link_groups(
     first = stage_table(spark, first.select("a", "b").distinct(), "first-links")
     sure = confirm_links(first, docs, shingle_words, similarity)
     groups = connected_components(sure)
-    rest = links.union(links_between_groups(crowded, sets, groups, similarity)).distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti")
-    at_once = LINKS_BETWEEN
-    while True:
-        for end in ("a", "b"):
-            own = groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
-            rest = rest.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-        two = [F.least("a_group", "b_group"), F.greatest("a_group", "b_group")]
-        best = Window.partitionBy(*two).orderBy(F.desc("shared"), "a", "b")
-        rest = rest.where("a_group <> b_group").select("a", "b", "shared", F.row_number().over(best).alias("place"))
-        rest = stage_table(spark, rest, "links-between")
-        if rest.isEmpty():
-            return groups
-        sure = sure.union(confirm_links(rest.where(F.col("place") <= at_once), docs, shingle_words, similarity))
-        groups = connected_components(sure)
-        rest = rest.where(F.col("place") > at_once).select("a", "b", "shared")
-        at_once *= MORE_LINKS
+    rest = links.select("a", "b").join(first, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        own = groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
+        rest = rest.join(own, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    rest = stage_table(spark, rest.where("a_group <> b_group").select("a", "b"), "links-between")
+    sure = sure.union(confirm_links(rest, docs, shingle_words, similarity))
+    groups = stage_table(spark, connected_components(sure), "groups")
+    joining = links_between_groups(crowded, sets, groups, docs, shingle_words, similarity)
+    return groups if joining.isEmpty() else connected_components(sure.union(joining))
 
 
 def group_near_duplicates(

@@ -127,7 +127,8 @@ def revealing_terms(
         .agg(F.count("*").alias("n_term"))
     )
     learned = F.ln(F.lit(total) * F.col("n_both") / (F.col("n_term") * F.col("n_value")))
-    share = learned / F.ln(F.lit(total) / F.col("n_value"))
+    # A value that stands in every document has nothing left to be learned.
+    share = F.try_divide(learned, F.ln(F.lit(total) / F.col("n_value")))
     return (
         pairs.join(with_value, "value")
         .join(with_term, "term")

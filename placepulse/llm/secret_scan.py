@@ -43,16 +43,19 @@ BASE64_CLASS = CharacterClass(
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
     3.75,
 )
+ONE_CASE_CLASS = CharacterClass(
+    r"^(?=.*[0-9].*[0-9])(?:[a-z0-9]+|[A-Z0-9]+)$", "abcdefghijklmnopqrstuvwxyz0123456789", 3.65
+)
 CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}+"
 
 # Strings that look random but are none: example keys, placeholders, UUIDs,
-# counting sequences and paths.
+# counting sequences, and paths of words and short numbers.
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"(?i)(.)\1{5}",
     r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
     r"(?i)0123456789|abcdefghij",
-    r"/.*/.*/",
+    r"^/?(?:(?:[A-Za-z]?[a-z_-]+|[A-Z_-]+|[0-9]{1,4})(?:/|$)){3,}+$",
 )
 
 
@@ -67,15 +70,11 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    def place(at: Column) -> Column:
-        return F.instr(F.lit(alphabet), F.substring(value, at, F.lit(1)))
-
     def count_of(counts: Column, sign: Column) -> Column:
         return F.coalesce(F.get(counts, sign - 1), F.lit(0))
 
-    def move(state: Column, at: Column) -> Column:
-        came = place(at)
-        left = F.when(at > window, place(at - window)).otherwise(F.lit(0))
+    def move(state: Column, step: Column) -> Column:
+        came, left = step["came"], step["left"]
         more, less = count_of(state["counts"], came), count_of(state["counts"], left)
         counts = F.transform(
             state["counts"],
@@ -83,7 +82,7 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
         )
         change = weight(more + 1) - weight(more) + weight(less - 1) - weight(less)
         total = state["total"] + F.when(came == left, F.lit(0.0)).otherwise(change)
-        least = F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
+        least = F.when(step["full"], F.least(state["least"], total)).otherwise(state["least"])
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
     start = F.struct(
@@ -91,8 +90,12 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
         F.lit(0.0).alias("total"),
         F.lit(float("inf")).alias("least"),
     )
-    places = F.sequence(F.lit(1), F.length(value))
-    return F.aggregate(places, start, move, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+    # Each character's place in the alphabet, beside that of the one that leaves the window.
+    signs = F.transform(F.split(value, ""), lambda sign: F.instr(F.lit(alphabet), sign))
+    gone = F.concat(F.array_repeat(F.lit(0), window), F.slice(signs, 1, F.greatest(F.size(signs) - window, F.lit(0))))
+    full = F.concat(F.array_repeat(F.lit(False), window - 1), F.array_repeat(F.lit(True), F.size(signs) - window + 1))
+    steps = F.arrays_zip(signs.alias("came"), gone.alias("left"), full.alias("full"))
+    return F.aggregate(steps, start, move, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
 def looks_random(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -104,6 +107,10 @@ def looks_random(value: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     random = F.when(
         value.rlike(hexadecimal.pattern),
         window_entropy(F.lower(value), hexadecimal.alphabet) >= hexadecimal.threshold,
+    )
+    random = random.when(
+        value.rlike(ONE_CASE_CLASS.pattern),
+        window_entropy(F.lower(value), ONE_CASE_CLASS.alphabet) >= ONE_CASE_CLASS.threshold,
     ).when(value.rlike(other.pattern), window_entropy(value, other.alphabet) >= other.threshold)
     return F.when(explained, F.lit(False)).otherwise(F.coalesce(random, F.lit(False)))
 
@@ -137,6 +144,7 @@ def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     A null text stays null.
     """
-    found = find_secrets(docs, text_column)
+    # In a structure, columns with the names of the results are safe.
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("_document"), text_column), text_column)
     clean = spans.replace_spans(F.col(text_column), F.col("secrets"))
-    return found.withColumn(text_column, clean).select(*docs.columns)
+    return found.select(*[(clean if c == text_column else F.col("_document")[c]).alias(c) for c in docs.columns])
