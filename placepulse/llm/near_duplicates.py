@@ -27,6 +27,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,7 @@ FIRST_LINKS = 3
 # A set of more shingles counts as several when blocks of full sets are cut.
 LONG_SET = 5000
 
-_WORD = re.compile("[^\x20\x09-\x0d]+")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_WORD = re.compile(b"[^\x20\x09-\x0d]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,14 +72,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=400_000)
-def _word_hash(word: str) -> int:
-    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+_word_hash = functools.lru_cache(maxsize=400_000)(xxhash.xxh3_64_intdigest)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run."""
-    words = _WORD.findall((text or "").translate(_LOWER))
+    # Of bytes, lower() changes A-Z alone.
+    words = _WORD.findall((text or "").encode("utf-8", "replace").lower())
     if not words:
         return np.empty(0, dtype=np.uint64)
     hashes = np.fromiter(map(_word_hash, words), dtype=np.uint64, count=len(words))
