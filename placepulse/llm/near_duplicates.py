@@ -72,7 +72,9 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-_word_hash = functools.lru_cache(maxsize=400_000)(xxhash.xxh3_64_intdigest)
+@functools.lru_cache(maxsize=400_000)
+def _word_hash(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
