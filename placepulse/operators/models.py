@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
     GBTClassifier,
-    LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from placepulse.operators.newton import NewtonLogistic
 from placepulse.sources.sinks import checkpointed
 
 # Hash ranges used to rank rows within a class: 2 ** RANGE_BITS ranges.
@@ -105,29 +105,10 @@ class ModelSpec:
     params: dict = field(default_factory=dict)
 
 
-def _logistic(n_train: int, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-4) -> LogisticRegression:
-    # Balanced weights sum to the number of training rows, so a penalty of
-    # 1 / (C * rows) gives the usual inverse-strength-C L2 objective. The
-    # stopping tolerance is the customary 1e-4 of L-BFGS logistic solvers.
-    return LogisticRegression(
-        maxIter=max_iter,
-        tol=tol,
-        regParam=1.0 / (c * max(n_train, 1)),
-        elasticNetParam=0.0,
-        standardization=False,
-        weightCol="weight",
-        featuresCol="features",
-        labelCol="open",
-    )
-
-
-def logistic_spec(c: float = 1.0, max_iter: int = 2000, tol: float = 1e-4) -> ModelSpec:
+def logistic_spec(c: float = 1.0, max_iter: int = 100, tol: float = 1e-4) -> ModelSpec:
     """Class-balanced L2 logistic regression with inverse strength C."""
     return ModelSpec(
-        "Logistic Regression",
-        lambda n: _logistic(n, c, max_iter, tol),
-        True,
-        {"C": c, "max_iter": max_iter, "tol": tol},
+        "Logistic Regression", lambda n: NewtonLogistic(c, max_iter, tol), True, {"C": c, "max_iter": max_iter, "tol": tol}
     )
 
 
@@ -223,10 +204,9 @@ def model_summary(model, features: list[str], spec: ModelSpec, rows: int) -> lis
     out = [(spec.name, "rows", float(rows))]
     out += [(spec.name, k, float(v)) for k, v in spec.params.items()]
     if hasattr(model, "coefficients"):
-        out += [(spec.name, f"coef:{f}", float(v)) for f, v in zip(features, model.coefficients.toArray())]
+        out += [(spec.name, f"coef:{f}", float(v)) for f, v in zip(features, model.coefficients, strict=True)]
         out.append((spec.name, "intercept", float(model.intercept)))
-        if model.hasSummary:
-            out.append((spec.name, "iterations", float(model.summary.totalIterations)))
+        out.append((spec.name, "iterations", float(model.iterations)))
     if hasattr(model, "featureImportances"):
         out += [(spec.name, f"importance:{f}", float(v)) for f, v in zip(features, model.featureImportances.toArray())]
     if hasattr(model, "getNumTrees"):

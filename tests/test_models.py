@@ -127,6 +127,15 @@ def test_fit_report_describes_the_model(spark):
     assert any(p.startswith("coef:cat_") for p in params)
 
 
+def test_distributed_logistic_regression_equals_the_one_in_a_task(spark):
+    rows = planted(spark, 300).repartition(4)
+    found = models.fit_full(rows, ["x1", "x2"], models.logistic_spec())
+    own = rows.toPandas()
+    expected = Logistic().fit(own[["x1", "x2"]].to_numpy(), own["open"].to_numpy()).beta
+    assert [*found.coefficients, found.intercept] == pytest.approx(expected.tolist(), abs=1e-6)
+    assert found.iterations < 15
+
+
 def test_size_choice_prefers_the_smallest_best():
     assert training.choose_size([(10, 0.66), (15, 0.68), (20, 0.68), (25, 0.67)]) == 15
 
