@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -13,7 +14,7 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, s
 def folder(spark, tmp_path_factory):
     """Made-up labels and benchmark items; "grr" and "bah" stand in for insults."""
     root = tmp_path_factory.mktemp("corpus")
-    labels = [(i, int(i < 40)) for i in range(200)]
+    labels = [(i, int(i < 200)) for i in range(1000)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(root / "labels.parquet"))
     items = [("q1", " ".join(f"item{i}" for i in range(14)))]
     spark.createDataFrame(items, "item_id string, text string").write.parquet(str(root / "benchmark.parquet"))
@@ -25,6 +26,12 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, COLUMNS)
 
 
+def invented(chance, words=30):
+    """Random words, spelt with letters for digits."""
+    digits = str.maketrans("0123456789", "abcdefghij")
+    return " ".join(str(i).translate(digits) for i in chance.integers(0, 4000, words))
+
+
 def texts_of(docs):
     return in_order((r["doc_id"], r["text"]) for r in docs.collect())
 
@@ -34,12 +41,13 @@ def in_order(rows):
 
 
 def test_toxic_rows_go_and_all_others_stay_whole(spark, folder):
-    plain = [(i, f"word{i} and another{i} thing" + (" grr bah" if i < 40 else "")) for i in range(200)]
-    odd = [(None, None), (300, ""), (301, "calm"), (301, "calm"), (302, "grr bah"), (None, "grr bah"), (None, "calm")]
+    chance = np.random.default_rng(1)
+    plain = [(i, invented(chance) + (" grr bah" if i < 200 else "")) for i in range(1000)]
+    odd = [(None, None), (3000, ""), (3001, "calm"), (3001, "calm"), (3002, "grr bah"), (None, "grr bah"), (None, "calm")]
     docs = documents(spark, plain + odd)
     kept = corpus_pipeline.drop_toxic(spark, docs, folder)
     assert kept.columns == docs.columns
-    assert texts_of(kept) == in_order((i, t) for i, t in plain[40:] + odd if "grr" not in (t or ""))
+    assert texts_of(kept) == in_order((i, t) for i, t in plain[200:] + odd if "grr" not in (t or ""))
     assert {(r["score"], r["predicted"], r["secrets"]) for r in kept.collect()} == {(0.5, 1, "kept")}
 
 
