@@ -167,9 +167,7 @@ def find_personal_data(
     )
     found = docs.join(of_document, F.col(id_column) == F.col("_id"), "left")
     found = found.withColumn("personal", personal_spans(text))
-    places = F.filter(
-        spans.find_spans(text, pattern, "term"), lambda s: ~spans.overlaps_any(s, F.col("personal"))
-    )
+    places = spans.apart_from(spans.find_spans(text, pattern, "term"), F.col("personal"))
     found = found.withColumn(
         "disclosing", F.when(F.col("_terms").isNull(), spans.no_spans()).otherwise(places)
     )

@@ -133,8 +133,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: tuple[str,
     found = docs.withColumn("base_secrets", spans.by_start(base, KINDS))
     known = F.col("base_secrets")
     extra = F.filter(
-        spans.find_spans(text, CANDIDATE, "entropy"),
-        lambda s: ~spans.overlaps_any(s, known) & looks_random(s["value"], allowed),
+        spans.apart_from(spans.find_spans(text, CANDIDATE, "entropy"), known),
+        lambda s: looks_random(s["value"], allowed),
     )
     return found.withColumn("secrets", spans.by_start(F.concat(known, extra), KINDS))
 
