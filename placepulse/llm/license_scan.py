@@ -1,16 +1,20 @@
 """License notices in text, by an exact set-similarity join of text blocks and templates.
 
-A block (a line of text) matches a template when it holds a given share of
-the template's distinct words. Words are ordered by how often the corpus has
-them, rarest first. To reach the share, a block must hold one of the first few
-words of a template in this order, so only blocks with such a word are
-compared; a block with too few words, or whose first shared word stands too
-late in the template, is left out before the sets are intersected.
+A block is at most as many consecutive words as a template has, across line breaks.
+It matches when it holds a given share of the template's distinct words. Words
+are ordered by how often the corpus has them, rarest first. To reach the share,
+a text must hold one of the first few words of a template in this order, so
+only such texts are compared; a block is built only where enough words of the
+template follow closely enough. Sister notices differ by a word or a number:
+these telling words must be in the block, and those of other notices end it.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 
 from placepulse.llm import spans
 
-# Everything but ASCII letters, digits and characters beyond ASCII separates words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# Words are ASCII letters and digits and all characters beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 # Phrases that name a license wherever they stand, with their labels.
@@ -30,54 +34,55 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Opening words of common notices, with the labels of their licenses.
+# Label, opening words and telling words of common notices.
 NOTICES = (
-    ("mit", "released under the MIT license"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2.0", "licensed under the Apache License, Version 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
-    ("lgpl", "licensed under the GNU Lesser General Public License"),
-    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
-    ("cc0", "released into the public domain under CC0 1.0 Universal"),
+    ("mit", "released under the MIT license", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("apache-2.0", "licensed under the Apache License, Version 2.0", "apache"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "gnu 3"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2", "gnu 2"),
+    ("lgpl", "licensed under the GNU Lesser General Public License", "lesser"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3", "affero"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    ("cc-by-nc", "licensed under CC BY-NC 4.0", "cc nc"),
+    ("cc-by-sa", "licensed under CC BY-SA 4.0", "cc sa"),
+    ("cc0", "released into the public domain under CC0 1.0 Universal", "cc0"),
 )
 CONTAINMENT = 0.8
 
 
-def words_of(text: Column) -> Column:
-    """Lower-case words in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD}+"), F.lit(0))
+@dataclass(frozen=True)
+class Template:
+    """A notice as sets of lower-case words."""
 
+    label: str
+    length: int
+    words: frozenset[str]
+    telling: frozenset[str]
+    foreign: frozenset[str]
 
-def holds_any(lowered: Column, words: list[str]) -> Column:
-    """Whether a lower-case text has any of the words, also inside longer ones: a quick first test."""
-    found = F.lit(False)
-    for word in words:
-        found = found | F.contains(lowered, F.lit(word))
-    return found
 
+def templates_of(notices: Iterable[tuple[str, str, str]]) -> list[Template]:
+    """Split notices as documents are; telling words of the others that a notice lacks are foreign to it."""
+    split = [(label, *(re.findall("[0-9a-z\x80-\U0010ffff]+", t.lower()) for t in texts)) for label, *texts in notices]
+    every = frozenset(word for *_, telling in split for word in telling)
+    return [
+        Template(label, len(words), frozenset(words), frozenset(telling), every - frozenset(words))
+        for label, words, telling in split
+    ]
 
-def text_blocks(lowered: Column, words: list[str]) -> Column:
-    """Distinct words of each line that may hold one of ``words``."""
-    lines = F.filter(F.split(lowered, r"[\r\n]+"), lambda line: holds_any(line, words))
-    return F.when(holds_any(lowered, words), F.transform(lines, lambda line: F.array_distinct(words_of(line))))
 
-
-def template_words(spark, notices: tuple[tuple[str, str], ...]) -> list[tuple[str, list[str]]]:
-    """Label and distinct lower-case words of each notice, split as documents are."""
-    rows = spark.createDataFrame(list(notices), "label string, notice string")
-    return [(r.label, r.words) for r in rows.select("label", F.array_distinct(words_of(F.col("notice"))).alias("words")).collect()]
+def words_of(lowered: Column) -> Column:
+    """The words of a lower-case text in order."""
+    return F.array_remove(F.split(lowered, f"{GAP}+"), "")
 
 
 def word_counts(docs: DataFrame, words: list[str], text_column: str = "text") -> dict[str, int]:
     """How many documents of the whole corpus hold each of a few given words."""
     wanted = F.array(*[F.lit(w) for w in words])
-    text = spans.whole_text(text_column)
-    held = docs.select(F.explode(F.array_intersect(words_of(text), wanted)).alias("word"))
+    lowered = F.lower(spans.whole_text(text_column))
+    held = docs.select(F.explode(F.array_intersect(words_of(lowered), wanted)).alias("word"))
     rows = held.groupBy("word").count().collect()
     return {w: 0 for w in words} | {r["word"]: r["count"] for r in rows}
 
@@ -107,51 +112,86 @@ def find_phrases(text: Column, lowered: Column) -> dict[str, Column]:
     }
 
 
-def containment(block: Column, words: list[str], share: float) -> Column:
-    """Share of ``words`` that a block holds; null if it is below ``share``.
+def words_needed(words: int, share: float) -> int:
+    """The fewest of a template's distinct words that reach ``share``."""
+    return math.ceil(share * words - 1e-9)
 
-    ``words`` come in corpus order, rarest first.
-    """
-    need = words_needed(words, share)
-    prefix = F.array(*[F.lit(w) for w in words[: len(words) - need + 1]])
-    ordered = F.array(*[F.lit(w) for w in words])
-    first = F.element_at(F.array_intersect(prefix, block), 1)
-    reach = len(words) - F.array_position(ordered, first) + 1
-    shared = F.size(F.array_intersect(ordered, block))
-    return F.when(
-        (F.size(block) >= need) & F.arrays_overlap(prefix, block),
-        F.when((reach >= need) & (shared >= need), shared / F.lit(float(len(words)))),
+
+def template_table(templates: list[Template], counts: dict[str, int], share: float) -> Column:
+    """The templates as an array of structs, each with its words in corpus order, rarest first."""
+
+    def texts(words: Iterable[str]) -> Column:
+        return F.array(*[F.lit(w) for w in words]).cast("array<string>")
+
+    rows = []
+    for t in templates:
+        ordered = sorted(t.words, key=lambda w: (counts[w], w))
+        need = words_needed(len(ordered), share)
+        rows.append(
+            F.struct(
+                F.lit(t.label).alias("label"),
+                F.lit(t.length).alias("length"),
+                F.lit(need).alias("need"),
+                texts(ordered).alias("words"),
+                texts(ordered[: len(ordered) - need + 1]).alias("prefix"),
+                texts(sorted(t.telling)).alias("telling"),
+                texts(sorted(t.foreign)).alias("foreign"),
+            )
+        )
+    return F.array(*rows)
+
+
+def possible_templates(lowered: Column, table: Column) -> Column:
+    """Templates of which a text has all telling words and one of the rarest, also inside longer words."""
+    return F.filter(
+        table,
+        lambda t: F.forall(t["telling"], lambda w: F.contains(lowered, w))
+        & F.exists(t["prefix"], lambda w: F.contains(lowered, w)),
     )
 
 
-def words_needed(words: list[str], share: float) -> int:
-    """The fewest words that reach ``share`` of a template."""
-    return math.ceil(share * len(words) - 1e-9)
+def greatest_containment(words: Column, template: Column) -> Column:
+    """The greatest share of a template that a block of a text's words holds; null if no block matches."""
+    places = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    known = F.filter(
+        places,
+        lambda p: F.array_contains(template["words"], p["word"]) | F.array_contains(template["foreign"], p["word"]),
+    )
 
+    def before_foreign(block: Column) -> Column:
+        at = F.filter(F.transform(template["foreign"], lambda w: F.array_position(block, w)), lambda p: p > 0)
+        return F.slice(block, 1, F.coalesce(F.array_min(at).cast("int") - 1, F.size(block)))
 
-def match_templates(blocks: Column, templates: list[tuple[str, list[str]]], share: float) -> Column:
-    """(share, label) of the templates that each block holds best, if to at least ``share``.
+    def share_of(block: Column) -> Column:
+        shared = F.size(F.array_intersect(template["words"], block))
+        told = F.size(F.array_except(template["telling"], block)) == 0
+        return F.when((shared >= template["need"]) & told, shared / F.size(template["words"]).cast("double"))
 
-    Notices of sister licenses differ by a word or a number, so only the
-    greatest containment of a block counts.
-    """
+    def best(known: Column) -> Column:
+        def from_place(place: Column, i: Column) -> Column:
+            end = place["at"] + template["length"]
+            following = F.filter(F.slice(known, i + 1, template["length"]), lambda p: p["at"] < end)
+            # With too few words in reach no block is built.
+            enough = F.get(known, i + template["need"] - 1)["at"] < end
+            block = spans.bind(F.transform(following, lambda p: p["word"]), before_foreign)
+            return F.when(enough, spans.bind(block, share_of))
 
-    def best(block: Column) -> Column:
-        held = F.array(
-            *[
-                F.struct(containment(block, words, share).alias("share"), F.lit(label).alias("label"))
-                for label, words in templates
-            ]
-        )
-        most = F.array_max(F.transform(held, lambda m: m["share"]))
-        return F.filter(held, lambda m: m["share"] == most)
+        return F.array_max(F.transform(known, from_place))
 
-    return F.flatten(F.transform(blocks, best))
+    return F.when(F.arrays_overlap(template["prefix"], words), spans.bind(known, best))
+
+
+def match_templates(words: Column, possible: Column) -> Column:
+    """(share, label) of every template that some block of the words matches."""
+    held = F.transform(
+        possible, lambda t: F.struct(greatest_containment(words, t).alias("share"), t["label"].alias("label"))
+    )
+    return F.filter(held, lambda m: m["share"].isNotNull())
 
 
 def find_licenses(
     docs: DataFrame,
-    notices: tuple[tuple[str, str], ...] = NOTICES,
+    notices: tuple[tuple[str, str, str], ...] = NOTICES,
     share: float = CONTAINMENT,
     text_column: str = "text",
 ) -> DataFrame:
@@ -160,24 +200,23 @@ def find_licenses(
     Adds ``n_words``, ``n_base`` (places of license phrases), ``first_word``
     and ``last_word`` (their smallest and greatest start), ``base_labels``,
     ``labels`` (also those of notices found), both sorted arrays, and
-    ``score``: 1 for a phrase, else the greatest share of a notice that a line
+    ``score``: 1 for a phrase, else the greatest share of a notice that a block
     holds, else 0. Null and empty texts have no words and no labels; repeated
     rows are searched each; other columns are kept unless named as one of these.
     """
-    templates = template_words(docs.sparkSession, notices)
-    counts = word_counts(docs, sorted({w for _, words in templates for w in words}), text_column)
-    ordered = [(label, sorted(words, key=lambda w: (counts[w], w))) for label, words in templates]
-    prefixes = {w for _, words in ordered for w in words[: len(words) - words_needed(words, share) + 1]}
+    templates = templates_of(notices)
+    counts = word_counts(docs, sorted(frozenset[str]().union(*[t.words for t in templates])), text_column)
     text, lowered = spans.whole_text(text_column), F.col("_lowered")
     found = docs.withColumn("_lowered", F.lower(text))
     found = found.withColumns(
         {
-            "n_words": F.regexp_count(text, F.lit(f"{WORD}+")).cast("long"),
-            "_blocks": text_blocks(lowered, sorted(prefixes)),
+            "n_words": F.regexp_count(text, F.lit(f"{WORD}++")).cast("long"),
+            "_possible": possible_templates(lowered, template_table(templates, counts, share)),
         }
     )
     found = found.withColumns(find_phrases(text, lowered))
-    found = found.withColumn("_matches", match_templates(F.col("_blocks"), ordered, share))
+    matches = spans.bind(words_of(lowered), lambda words: match_templates(words, F.col("_possible")))
+    found = found.withColumn("_matches", F.when(F.size("_possible") > 0, matches))
     shares = F.array_max(F.transform("_matches", lambda m: m["share"]))
     return found.withColumns(
         {
@@ -189,4 +228,4 @@ def find_licenses(
             ),
             "score": F.when(F.col("n_base") > 0, F.lit(1.0)).otherwise(F.coalesce(shares, F.lit(0.0))),
         }
-    ).drop("_lowered", "_blocks", "_matches")
+    ).drop("_lowered", "_possible", "_matches")
