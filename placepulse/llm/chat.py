@@ -4,9 +4,9 @@ The template is a black box, a function from a list of turns to text. Each
 conversation is rendered turn by turn; what one more turn adds to the output
 is that turn's span. A template that changes text it has already written
 (one that drops earlier reasoning, say) is noticed, as its output no longer
-begins with the previous one. What a turn adds may depend on the turns just
-before it, so only those are rendered again, and a conversation of any length
-streams through a task.
+begins with the previous one. Every turn is rendered with all turns before it,
+unless the caller declares how far back the template looks; then only those are
+rendered again, and a conversation of any length streams through a task.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from placepulse.llm.batches import map_rows
 Turn = dict[str, str]
 Template = Callable[[list[Turn]], str]
 
-# Earlier turns that are rendered again with a new one: at least and at most.
-CONTEXT_TURNS = (4, 12)
+# With a declared reach, so many turns more are kept before old ones are let go.
+SPARE_TURNS = 8
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # Strings that chat models read as control signs; a text must not contain any.
@@ -53,7 +53,7 @@ def unescape(text: str) -> str:
 
 
 def marked_turns(turns: list[Turn]) -> str:
-    """The library's own template: each turn between marks, texts escaped reversibly."""
+    """The library's own template: each turn by itself between marks, texts escaped reversibly."""
     return "".join(f"{TURN}{escape(t['role'])}{TEXT}{escape(t['content'])}{END}\n" for t in turns)
 
 
@@ -74,21 +74,26 @@ def _content_span(render: Template, context: list[Turn], turn: Turn, shared: int
 
 
 def locate_turns(
-    render: Template, turns: Iterable[Turn], trained_roles: tuple[str, ...] = ("assistant",)
+    render: Template,
+    turns: Iterable[Turn],
+    trained_roles: tuple[str, ...] = ("assistant",),
+    reach: int | None = None,
 ) -> Iterator[tuple[int, int, str, int | None, int | None, bool]]:
     """For each turn: start, end, the text it adds, its loss span and whether history changed.
 
     The loss span covers the texts of ``trained_roles`` inside the piece. From
     the turn on that makes a template rewrite what stood before, every turn is
     marked ``rewritten`` and has no loss span, as its final place is unknown.
+    ``reach`` declares that what a turn adds depends on so many turns before it
+    at most, and that older ones are never changed; without it, whole prefixes
+    are rendered, which takes time in the square of the number of turns.
     """
-    least, most = CONTEXT_TURNS
     context: list[Turn] = []
     start, rewritten = 0, False
     previous = render(context)
     for turn in turns:
-        if len(context) >= most:
-            context = context[-least:]
+        if reach is not None and len(context) >= reach + SPARE_TURNS:
+            context = context[len(context) - reach :]
             previous = render(context)
         output = render([*context, turn])
         shared = len(previous)
@@ -109,6 +114,7 @@ def format_conversations(
     conversations: DataFrame,
     render: Template = marked_turns,
     trained_roles: tuple[str, ...] = ("assistant",),
+    reach: int | None = None,
 ) -> DataFrame:
     """Format conversations (conv_id, turn, role, text), one output row per turn, in order.
 
@@ -118,8 +124,11 @@ def format_conversations(
     ``end`` in the whole output, the ``piece`` between them, the loss span
     inside the piece (null where nothing is trained on) and ``rewritten``.
     The pieces of a conversation, joined in order, are its output; they stay
-    in order within a partition.
+    in order within a partition. ``reach`` is that of ``locate_turns``; the
+    library's own template has none, so its conversations may be of any length.
     """
+    if render is marked_turns:
+        reach = 0
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")]
     ordered = (
         conversations.select("conv_id", "turn", *text)
@@ -130,7 +139,7 @@ def format_conversations(
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         for conv_id, own in itertools.groupby(rows, key=lambda row: row[0]):
             turns = ({"role": role, "content": content} for _, _, role, content in own)
-            for i, located in enumerate(locate_turns(render, turns, trained_roles)):
+            for i, located in enumerate(locate_turns(render, turns, trained_roles, reach)):
                 yield conv_id, i, *located
 
     kind = conversations.schema["conv_id"].dataType.simpleString()

@@ -94,6 +94,25 @@ def test_template_that_rewrites_history_is_noticed():
     assert "".join(located[2] for located in chat.locate_turns(chat.marked_turns, turns)) == whole
 
 
+def test_long_conversations_are_rendered_whole(spark):
+    def last_messages(turns):
+        return "".join(f"[{t['content']}]" for t in turns[-20:])
+
+    def numbered(turns):
+        return "".join(f"{i}:{t['content']};" for i, t in enumerate(turns))
+
+    turns = [{"role": "assistant" if i % 2 else "user", "content": f"t{i}"} for i in range(40)]
+    assert [located[5] for located in chat.locate_turns(last_messages, turns)] == [False] * 20 + [True] * 20
+    assert "".join(located[2] for located in chat.locate_turns(numbered, turns)) == numbered(turns)
+    assert list(chat.locate_turns(chat.marked_turns, turns, reach=0)) == list(chat.locate_turns(chat.marked_turns, turns))
+    rows = spark.createDataFrame([(1, i, t["role"], t["content"], "x") for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string, piece string")
+    found = chat.format_conversations(rows, numbered).orderBy("turn_index").collect()
+    assert "".join(r.piece for r in found) == numbered(turns)
+    trained = [r.piece[r.loss_start : r.loss_end] for r in found if r.loss_start is not None]
+    assert trained == [t["content"] for t in turns if t["role"] == "assistant"]
+    assert chat.format_conversations(rows.limit(0)).count() == 0
+
+
 def test_benchmark_overlap_by_hand(spark):
     item = " ".join(f"w{i}" for i in range(14))
     bench = [("q1", item), ("q2", "Short One"), ("q2", "Short One"), ("q3", None), (None, "zzz"), ("q4", "...")]
