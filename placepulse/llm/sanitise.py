@@ -33,9 +33,9 @@ WORD = r"[\p{L}\p{N}]"
 # Words on either side of a protected value that may reveal it.
 NEAR_WORDS = 4
 NEAR_CHARACTERS = 100
-# A term counts as revealing a value from this many different surroundings
-# on, so that copies of one text do not make every word in it suspicious.
-LEAST_CONTEXTS = 3
+# A term counts as revealing a value from this many different texts on, so
+# that copies of one text do not make every word in it suspicious.
+LEAST_TEXTS = 3
 DISCLOSURE = 0.8
 
 
@@ -66,9 +66,10 @@ def personal_spans(text: Column) -> Column:
 
 
 def mentions_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per document and protected value in it: id, value, near.
+    """One row per document and protected value in it: id, value, content, near.
 
-    ``near`` holds the distinct lower-case words next to the value's places.
+    ``near`` holds the distinct lower-case words next to the value's places,
+    ``content`` is a hash of the whole text.
     """
     text = spans.whole_text(text_column)
 
@@ -83,9 +84,11 @@ def mentions_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         return F.struct(F.lower(span["value"]).alias("value"), near.alias("near"))
 
     personal = docs.select(F.col(id_column).alias("id"), text_column, personal_spans(text).alias("personal"))
-    places = personal.select("id", F.explode(F.transform("personal", around)).alias("at"))
+    places = personal.select(
+        "id", F.xxhash64(text_column).alias("content"), F.explode(F.transform("personal", around)).alias("at")
+    )
     return places.groupBy("id", "at.value").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("at.near")))).alias("near")
+        F.min("content").alias("content"), F.array_distinct(F.flatten(F.collect_set("at.near"))).alias("near")
     )
 
 
@@ -94,25 +97,24 @@ def revealing_terms(
     mentions: DataFrame,
     text_column: str = "text",
     disclosure: float = DISCLOSURE,
-    least_contexts: int = LEAST_CONTEXTS,
+    least_texts: int = LEAST_TEXTS,
 ) -> DataFrame:
     """Terms that reveal a protected value: value, term, share.
 
     ``share`` is the part of the value's information that the term gives,
     from the numbers of documents in the whole corpus that hold either or
-    both. A term next to a value in fewer than ``least_contexts`` different
-    surroundings is left out.
+    both. A term next to a value in fewer than ``least_texts`` different
+    texts is left out.
     """
     spark = docs.sparkSession
     total = docs.count()
     pairs = (
-        mentions.select("value", F.xxhash64("near").alias("context"), F.explode("near").alias("term"))
-        .where(F.length("term") >= 3)
-        .groupBy("value", "term", "context")
+        mentions.select("value", "content", F.explode("near").alias("term"))
+        .groupBy("value", "term", "content")
         .count()
         .groupBy("value", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("count").alias("n_both"))
-        .where(F.col("contexts") >= least_contexts)
+        .agg(F.count("*").alias("texts"), F.sum("count").alias("n_both"))
+        .where(F.col("texts") >= least_texts)
     )
     # Written first, so that Spark knows its size when it plans the joins.
     pairs = stage_table(spark, pairs, "term-pairs")
@@ -142,7 +144,7 @@ def find_personal_data(
     id_column: str = "doc_id",
     text_column: str = "text",
     disclosure: float = DISCLOSURE,
-    least_contexts: int = LEAST_CONTEXTS,
+    least_texts: int = LEAST_TEXTS,
 ) -> DataFrame:
     """Add ``personal`` and ``disclosing``, arrays of (kind, start, end, value), to every row.
 
@@ -154,7 +156,7 @@ def find_personal_data(
     """
     spark = docs.sparkSession
     mentions = stage_table(spark, mentions_of(docs, id_column, text_column), "mentions")
-    terms = revealing_terms(docs, mentions, text_column, disclosure, least_contexts)
+    terms = revealing_terms(docs, mentions, text_column, disclosure, least_texts)
     of_document = (
         mentions.join(terms, "value")
         .groupBy(F.col("id").alias("_id"))
