@@ -122,12 +122,8 @@ def revealing_terms(
     words = F.array_distinct(
         F.regexp_extract_all(F.lower(spans.whole_text(text_column)), F.lit(f"{WORD}+"), F.lit(0))
     )
-    with_term = (
-        docs.select(F.explode(words).alias("term"))
-        .join(pairs.select("term").distinct(), "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-    )
+    # Counted before any join, so that each task passes on a word only once.
+    with_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     learned = F.ln(F.lit(total) * F.col("n_both") / (F.col("n_term") * F.col("n_value")))
     # A value that stands in every document has nothing left to be learned.
     share = F.try_divide(learned, F.ln(F.lit(total) / F.col("n_value")))
