@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,16 @@ RECORD_SCHEMA = (
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a URI or a plain path."""
-    return fs.FileSystem.from_uri(uri) if ":" in uri else (fs.LocalFileSystem(), uri)
+    """File system and path of a folder given as a URI or a plain path.
+
+    ``s3a`` and ``s3n`` are the names under which Spark's file systems know ``s3``.
+    """
+    if ":" not in uri:
+        return fs.LocalFileSystem(), uri
+    try:
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    except pa.ArrowInvalid as refused:
+        raise ValueError(f"archives cannot be stored under {uri}: {refused}") from refused
 
 
 def payload_digest(payload: bytes) -> str:
@@ -213,6 +222,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     target = folder or new_table_path(spark, "warc")
+    open_folder(target)  # an unsuitable folder is an error before any task starts
 
     def write(rows: Iterator[tuple]) -> Iterable[tuple]:
         system, path = open_folder(target)
