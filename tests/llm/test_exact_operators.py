@@ -130,3 +130,56 @@ def test_benchmark_overlap_by_hand(spark):
     ]
     spans = next(r.spans for r in found if r.doc_id == 2)
     assert [docs[1][1][s.start : s.end] for s in spans] == ["short, ONE"]
+
+
+def plain_overlap(words, items, size):
+    """Flags of the words inside item windows and the ids found, by trying every place."""
+    hit, found = [False] * len(words), set()
+    for item, text in items:
+        own = text.split()
+        for start in range(max(1, len(own) - size + 1) if own else 0):
+            window = own[start : start + size]
+            for at in range(len(words) - len(window) + 1):
+                if words[at : at + len(window)] == window:
+                    found.add(item)
+                    hit[at : at + len(window)] = [True] * len(window)
+    return hit, found
+
+
+def test_benchmark_overlap_matches_trying_every_place():
+    chance = random.Random(2)
+    for _ in range(3000):
+        size, letters = chance.choice([1, 2, 3, 4, 6, 13]), chance.choice(["ab", "abcde"])
+        items = [
+            (f"q{chance.randint(0, 4)}", " ".join(chance.choices(letters, k=chance.randint(0, 3 * size))))
+            for _ in range(chance.randint(0, 5))
+        ]
+        words = chance.choices(letters + "z", k=chance.randint(0, 40))
+        if items:
+            words[5:5] = chance.choice(items)[1].split()
+        hit, found = decontaminate.Benchmark(items, size).scan([w.encode() for w in words])
+        assert (hit.tolist(), found) == plain_overlap(words, items, size)
+
+
+def test_large_benchmarks_take_several_passes(spark):
+    chance = random.Random(5)
+    items = [(f"q{i}", " ".join(f"w{chance.randint(0, 400)}" for _ in range(30))) for i in range(40)]
+    texts = [" ".join(chance.choice(items)[1] for _ in range(3)) + " tail" * 20 for _ in range(30)]
+    texts += [None, "", "x " * 200_000 + items[3][1]]
+    docs = spark.createDataFrame([(i // 2, t, "clash") for i, t in enumerate(texts)], "key long, body string, items string")
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    names = {"id_column": "key", "text_column": "body"}
+    once = decontaminate.find_benchmark_text(docs, bench, **names)
+    often = decontaminate.find_benchmark_text(docs, bench, **names, pass_bytes=1000)
+    assert sorted(once.collect(), key=str) == sorted(often.collect(), key=str)
+    assert decontaminate.find_benchmark_text(docs.limit(0), bench, **names).count() == 0
+    assert not any(r.n_hit for r in decontaminate.find_benchmark_text(docs, bench.limit(0), **names).collect())
+
+
+def test_archives_refuse_folders_they_cannot_write(spark):
+    pages = spark.createDataFrame([(1, "u", "x")] * 2, "page_id long, url string, html string")
+    with pytest.raises(ValueError, match="cannot be stored"):
+        warc.write_archives(pages, "dbfs:/archives")
+    # Repeated rows are stored in full; no rows make no archives.
+    assert [r.record_type for r in warc.read_archives(warc.write_archives(pages)).collect()] == ["response"] * 2
+    assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
