@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,7 +34,8 @@ THRESHOLD = 0.7
 
 STEPS = 400
 RATE = 0.1
-PENALTY = 1.5e-3
+# Penalties on the weights to choose from, the strongest first.
+PENALTIES = (3.2e-3, 1.6e-3, 8e-4, 4e-4, 2e-4)
 
 _WORD = re.compile(r"[^\W\d_]+")
 Words = tuple[str, ...]
@@ -50,11 +53,14 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def margin(self, words: Iterable[str]) -> float:
+        """Log odds that a text of these distinct words is toxic."""
+        known = self.weights
+        return self.bias + sum(known[w] for w in words if w in known)
+
     def score(self, text: str | None) -> float:
         """Estimated probability, 0 to 1, that the text is toxic."""
-        known = self.weights
-        total = self.bias + sum(known[w] for w in words_of(text) if w in known)
-        return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+        return float(1 / (1 + np.exp(-np.clip(self.margin(words_of(text)), -500, 500))))
 
 
 class _Texts:
@@ -103,37 +109,59 @@ def descend(
     return theta[:-1], float(theta[-1])
 
 
-def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> ToxicityModel:
-    """Fit on the distinct words of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
+def fit_words(positive: list[Words], unlabelled: list[Words], prior: float, penalty: float) -> ToxicityModel:
+    """Fit twice with one penalty.
 
-    A first fit picks the words. The second one divides the penalty of each
+    The first fit picks the words. The second one divides the penalty of each
     by its squared weight: clear words get their full weight, so that one of
-    them is enough, and chance words lose theirs. Without confirmed or
-    unlabelled texts every score is the prior.
+    them is enough, and chance words lose theirs.
     """
-    prior = min(max(prior, 1e-3), 1 - 1e-3)
-    start = float(np.log(prior / (1 - prior)))
-    if not positive or not unlabelled:
-        return ToxicityModel({}, start)
-    # Copies of one text are no further evidence for its words.
-    positive = sorted({tuple(sorted(words)) for words in positive})
-    counts: dict[str, int] = {}
-    for words in positive:
-        for word in words:
-            counts[word] = counts.get(word, 0) + 1
-    vocabulary = sorted(w for w, n in counts.items() if n >= LEAST_TEXTS)
-    penalties, bias = np.full(len(vocabulary), PENALTY), start
+    counts, among = (Counter(chain.from_iterable(texts)) for texts in (positive, unlabelled))
+    # A word of toxic texts only is 1 / prior times as common in confirmed
+    # texts as in the mix, a neutral one just as common; those are left out.
+    bound = prior**-0.25 * len(positive) / len(unlabelled)
+    vocabulary = sorted(w for w, n in counts.items() if n >= LEAST_TEXTS and n >= bound * among[w])
+    penalties, bias = np.full(len(vocabulary), penalty), float(np.log(prior / (1 - prior)))
     for _ in range(2):
         places = {w: i for i, w in enumerate(vocabulary)}
-        weights, bias = descend(_Texts(positive, places), _Texts(unlabelled, places), prior, start, penalties)
+        weights, bias = descend(_Texts(positive, places), _Texts(unlabelled, places), prior, bias, penalties)
         kept = np.flatnonzero(weights)
         vocabulary, weights = [vocabulary[i] for i in kept], weights[kept]
-        penalties = PENALTY / weights**2
+        penalties = penalty / weights**2
     return ToxicityModel(dict(zip(vocabulary, weights.tolist(), strict=True)), bias)
 
 
+def error_rate(model: ToxicityModel, positive: list[Words], unlabelled: list[Words], prior: float) -> float:
+    """Share of wrong decisions, estimated without clean examples."""
+    bound = np.log(THRESHOLD / (1 - THRESHOLD))
+    found, called = (np.mean([model.margin(w) >= bound for w in texts]) for texts in (positive, unlabelled))
+    return float(prior * (1 - found) + max(0.0, called - prior * found))
+
+
+def fit(positive: list[Words], unlabelled: list[Words], prior: float) -> ToxicityModel:
+    """Fit on the distinct words of confirmed and unlabelled texts; ``prior`` is the toxic share of the latter.
+
+    The penalty is the one that errs least on the half of these texts that
+    trial fits do not see. Without confirmed or unlabelled texts every score
+    is the prior.
+    """
+    prior = min(max(prior, 1e-3), 1 - 1e-3)
+    if not positive or not unlabelled:
+        return ToxicityModel({}, float(np.log(prior / (1 - prior))))
+    # Copies of one text are no further evidence for its words.
+    positive = sorted({tuple(sorted(words)) for words in positive})
+    penalty = PENALTIES[0]
+    if min(len(positive), len(unlabelled)) > 1:
+        seen, unseen = ((positive[i::2], unlabelled[i::2]) for i in (0, 1))
+        penalty = min(PENALTIES, key=lambda p: error_rate(fit_words(*seen, prior, p), *unseen, prior))
+    return fit_words(positive, unlabelled, prior, penalty)
+
+
 def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[Words]:
-    """Distinct words of at most ``most`` documents among ``ids``, by a hash of the id."""
+    """Distinct words of at most ``most`` documents among ``ids``, by a hash of the id.
+
+    Of rows that share an id, however many, one text is taken.
+    """
     drawn = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
@@ -142,9 +170,10 @@ def draw(docs: DataFrame, ids: DataFrame, most: int) -> list[Words]:
             yield doc_id, sorted(words_of(text))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = map_rows(rows, f"doc_id {kind}, words array<string>", words).orderBy("doc_id").toLocalIterator()
+    found = map_rows(rows, f"doc_id {kind}, words array<string>", words).groupBy("doc_id").agg(F.min("words").alias("words"))
     # Interned, so that texts share the words that they have in common.
-    return [tuple(map(sys.intern, r.words)) for r in found]
+    held = [(r.doc_id, tuple(map(sys.intern, r.words))) for r in found.toLocalIterator()]
+    return [own for _, own in sorted(held)]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

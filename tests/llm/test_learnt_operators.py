@@ -27,6 +27,12 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     assert 0 <= empty.score(None) <= 1
 
 
+def test_toxicity_takes_one_text_for_a_repeated_id(spark):
+    rows = [(1, f"text {'x' * (i % 3 + 1)}") for i in range(300)] + [(2, "other"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert toxicity.draw(docs, docs.select("doc_id"), 10) == [("text", "x"), ("other",), ()]
+
+
 def test_near_duplicates_match_brute_force(spark):
     chance = np.random.default_rng(2)
     texts: list[str | None] = [None, "", "one", "ONE", "one two"]
