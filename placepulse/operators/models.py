@@ -137,7 +137,7 @@ def plain_boosting_spec(trees: int = 100, rate: float = 0.1, depth: int = 5, see
     )
 
 
-def balanced_forest_spec(trees: int = 200, depth: int = 12, seed: int = 42) -> ModelSpec:
+def balanced_forest_spec(trees: int = 200, depth: int = 8, seed: int = 42) -> ModelSpec:
     """Class-balanced random forest: class weights stand in for per-tree undersampling."""
     return ModelSpec(
         "Balanced Random Forest",

@@ -9,12 +9,13 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from placepulse.operators import crossval, metrics, models
 from placepulse.operators.crossval import TaskModel
-from placepulse.operators.task_models import BaggedStumps, BoostedTrees, Forest, Logistic
+from placepulse.operators.task_models import AdaptiveStumps, BaggedStumps, BoostedTrees, Forest, Logistic
 from placepulse.plans import labels, matrices, training
 
 
@@ -91,6 +92,23 @@ def test_out_of_fold_scores_find_planted_signal(spark, model):
     assert metrics.classification_metrics(oof, ["model"]).first()["balanced_accuracy"] > 0.75
 
 
+def test_adaptive_stumps_match_plain_reweighting():
+    chance = np.random.default_rng(3)
+    x = chance.integers(0, 6, (80, 3)).astype(float)
+    y = ((x[:, 0] > 2) ^ (chance.random(80) < 0.2)).astype(int)
+    model = AdaptiveStumps(8).fit(x, y)
+    sign, weight = 2 * y - 1, np.full(80, 1 / 80)
+    for feature, cut, vote in zip(model.features, model.cuts, model.votes, strict=True):
+        called = np.sign(vote) * np.where(x[:, feature] > cut, 1, -1)
+        wrong = weight[called != sign].sum()
+        every = [weight[s * np.where(x[:, f] > c, 1, -1) != sign].sum() for f in range(3) for c in range(6) for s in (1, -1)]
+        assert np.isclose(wrong, min(every)) and np.isclose(abs(vote), np.log((1 - wrong) / wrong) / 2)
+        weight = weight * np.exp(-abs(vote) * called * sign)
+        weight /= weight.sum()
+    one_class = AdaptiveStumps().fit(x, np.ones(80, dtype=int))
+    assert (one_class.predict(x) > 0.9).all()
+
+
 def matrix_rows(spark):
     """The real version-3 matrix with folds."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
