@@ -154,6 +154,18 @@ def test_distributed_logistic_regression_equals_the_one_in_a_task(spark):
     assert found.iterations < 15
 
 
+def test_fits_take_one_partition_per_core(spark):
+    seen = []
+
+    class Counting:
+        def fit(self, train):
+            seen.append((train.rdd.getNumPartitions(), train.count()))
+
+    many = planted(spark, 300).repartition(50)
+    models.fit_full(many, ["x1", "x2"], models.ModelSpec("counting", lambda n: Counting(), True))
+    assert seen == [(min(50, spark.sparkContext.defaultParallelism), 300)]
+
+
 def test_size_choice_prefers_the_smallest_best():
     assert training.choose_size([(10, 0.66), (15, 0.68), (20, 0.68), (25, 0.67)]) == 15
 
