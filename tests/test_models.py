@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placepulse.operators import crossval, metrics, models
 from placepulse.operators.crossval import TaskModel
-from placepulse.operators.task_models import AdaptiveStumps, BaggedStumps, BoostedTrees, Forest, Logistic
+from placepulse.operators.task_models import BINS, AdaptiveStumps, BaggedStumps, BinnedColumns, BoostedTrees, Forest, Logistic
 from placepulse.plans import labels, matrices, training
 
 
@@ -109,6 +110,34 @@ def test_adaptive_stumps_match_plain_reweighting():
     assert (one_class.predict(x) > 0.9).all()
 
 
+def test_packed_flags_gain_what_plain_sums_give():
+    chance = np.random.default_rng(4)
+    binned = np.column_stack([chance.integers(0, 2, (500, 11)), chance.integers(0, 9, (500, 2))])
+    binned[:, 3], binned[:, 5] = binned[:, 0], 1 - binned[:, 0]
+    node, slope, bend = chance.integers(0, 4, 500), chance.normal(size=500), chance.random(500)
+    gains = BinnedColumns(binned, 1.0).gains(node, 4, slope, bend)
+    for n in range(4):
+        for f in range(binned.shape[1]):
+            for cut in range(BINS):
+                sides = [(node == n) & side for side in (binned[:, f] <= cut, binned[:, f] > cut, True)]
+                left, right, every = (slope[s].sum() ** 2 / (bend[s].sum() + 1) for s in sides)
+                assert gains[n, f, cut] == pytest.approx(left + right - every, abs=1e-9)
+    # Equal columns tie exactly, so that the first one is chosen.
+    best = gains.reshape(4, -1).argmax(axis=1) // BINS
+    assert not np.isin(best, [3]).any()
+
+
+def test_boosting_needs_little_more_memory_than_its_rows():
+    chance = np.random.default_rng(5)
+    x = np.column_stack([chance.random((20_000, 10)), chance.integers(0, 2, (20_000, 40))])
+    y = (x[:, 0] + x[:, 10] > 1).astype(int)
+    tracemalloc.start()
+    BoostedTrees(2, 0.1, 6, True).fit(x, y)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * x.nbytes
+
+
 def matrix_rows(spark):
     """The real version-3 matrix with folds."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
