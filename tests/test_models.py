@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import threading
 import tracemalloc
 
 import numpy as np
@@ -259,3 +260,30 @@ def test_each_city_and_the_merged_set_are_evaluated(spark):
         assert min(rows[name, "refined"]) <= min(rows[name, "baseline"])
     merged = [r for r in out if (r["dataset"], r["stage"], r["model"]) == ("combined", "baseline", "balanced_boosting_model")]
     assert merged[0]["balanced_accuracy"] > 0.55
+
+
+class Met(Exception):
+    """All expected callers ran at the same time."""
+
+
+def meeting(count: int):
+    """A stand-in that ends with ``Met`` once ``count`` callers are in it together."""
+    together = threading.Barrier(count, timeout=60)
+
+    def meet(*_):
+        together.wait()
+        raise Met
+
+    return meet
+
+
+def test_versions_are_cross_validated_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(training, "cross_validate", meeting(2))
+    with pytest.raises(Met):
+        training.run_experiments(spark, {2: None, 3: None}, SMALL)
+
+
+def test_cities_are_evaluated_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(training, "run_experiments", meeting(3))
+    with pytest.raises(Met):
+        training.two_city_experiments(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), SMALL)
