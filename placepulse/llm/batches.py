@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-# Rows and characters or bytes that one output batch holds at most (a single
-# larger value still goes out whole, in a batch of its own).
+# Rows and characters or bytes that one batch holds at most (a single larger
+# value still goes in and out whole). A batch is held several times over, by
+# Spark and by Python, in every task that runs.
 ROWS_PER_BATCH = 2048
-BYTES_PER_BATCH = 16 << 20
+BYTES_PER_BATCH = 4 << 20
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -55,6 +56,8 @@ def map_rows(
     ``function`` yields rows as it goes.
     """
     spark_schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    # By default Spark fills a batch with 10,000 rows, however long their texts are.
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(function(rows_of(batches)), to_arrow_schema(spark_schema))

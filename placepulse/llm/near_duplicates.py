@@ -72,18 +72,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@functools.lru_cache(maxsize=400_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run."""
     # Of bytes, lower() changes A-Z alone.
     words = _WORD.findall((text or "").encode("utf-8", "replace").lower())
     if not words:
         return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_word_hash, words), dtype=np.uint64, count=len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for i in range(size):
@@ -187,7 +182,6 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                 yield doc_id, len(shingles), key, minwise_tokens(shingles).tobytes()
             else:
                 yield doc_id, 0, None, None
-        _word_hash.cache_clear()
 
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), "text"),
@@ -445,8 +439,6 @@ def shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFra
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         for doc_id, text in rows:
             yield doc_id, shingle_set(text, shingle_words).tobytes()
-        # Python workers outlive their tasks; leave the next ones their memory.
-        _word_hash.cache_clear()
 
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     ids = stage_table(docs.sparkSession, ids.distinct(), "wanted-ids")
