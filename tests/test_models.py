@@ -287,3 +287,16 @@ def test_cities_are_evaluated_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(training, "run_experiments", meeting(3))
     with pytest.raises(Met):
         training.two_city_experiments(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), SMALL)
+
+
+def test_forests_keep_the_node_of_every_row(spark):
+    """Rows need not go down every tree again at each level, and the trees stay the same."""
+    rows = spark.range(0, 400, 1, 2).selectExpr(
+        "double(id % 7) as a", "double(id % 11) as b", "double(id % 7 > 3 or id % 11 = 5) as open"
+    )
+    data = models.assemble(rows, ["a", "b"]).withColumn("weight", F.lit(1.0))
+    for spec in (models.plain_forest_spec(trees=5, depth=4), models.balanced_forest_spec(trees=5, depth=4)):
+        forest = spec.build(400)
+        assert forest.getCacheNodeIds()
+        again = forest.copy().setCacheNodeIds(False)
+        assert forest.fit(data).toDebugString.split("\n")[1:] == again.fit(data).toDebugString.split("\n")[1:]
