@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placepulse.sources.sinks import stage_table
@@ -11,29 +11,45 @@ from placepulse.sources.sinks import stage_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id that each vertex can reach: id, component.
 
-    ``edges`` has columns a and b. Labels spread to neighbours, then each
-    label is replaced by the label of the vertex it names, which doubles the
-    distance covered in every round. Rounds are written out, so a lost
-    executor repeats one round at most. Only the number of changes reaches
-    the driver.
+    ``edges`` has columns a and b. In every round each vertex is merged into
+    the first one, in a random order, that is at most two edges away. Only
+    edges between vertices that still differ go on; their number falls so fast
+    that all rounds together read little more than the first. Rounds are
+    written out, so a lost executor repeats one round at most. Only whether
+    edges are left reaches the driver.
     """
     spark = edges.sparkSession
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = stage_table(spark, both.where("a <> b").distinct(), "edges")
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component"))
-    labels = stage_table(spark, labels, "labels")
-    while True:
-        near = (
-            both.join(labels, F.col("b") == F.col("id"))
-            .groupBy("a")
-            .agg(F.min("component").alias("nearest"))
-        )
-        spread = labels.join(near, F.col("id") == F.col("a")).select(
-            "id", F.col("component").alias("old"), F.least("component", "nearest").alias("next")
-        )
-        named = labels.select(F.col("id").alias("next"), F.col("component").alias("jump"))
-        moved = spread.join(named, "next").select("id", "old", F.least("next", "jump").alias("component"))
-        moved = stage_table(spark, moved, "labels")
-        labels = moved.select("id", "component")
-        if moved.where("old <> component").isEmpty():
-            return labels
+    merged = []
+    left = stage_table(spark, between(F.col("a"), F.col("b"), edges), "edges")
+    while not merged or not left.isEmpty():
+        merged.append(stage_table(spark, first_in_reach(left, len(merged)), "merged"))
+        moved = left
+        for end in ("a", "b"):
+            moved = moved.join(merged[-1].select(F.col("id").alias(end), F.col("into").alias(f"{end}_into")), end)
+        left = stage_table(spark, between(F.col("a_into"), F.col("b_into"), moved), "edges")
+    # Back from the last round, to where each vertex ended up.
+    ended = merged.pop()
+    while merged:
+        later = ended.select(F.col("id").alias("into"), F.col("into").alias("last"))
+        ended = merged.pop().join(later, "into", "left").select("id", F.coalesce("last", "into").alias("into"))
+    ended = stage_table(spark, ended, "merged")
+    smallest = ended.groupBy("into").agg(F.min("id").alias("component"))
+    return stage_table(spark, ended.join(smallest, "into").select("id", "component"), "labels")
+
+
+def between(a: Column, b: Column, edges: DataFrame) -> DataFrame:
+    """Distinct edges between different vertices, the smaller one as a."""
+    return edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def first_in_reach(edges: DataFrame, turn: int) -> DataFrame:
+    """The first vertex, in the random order of this turn, at most two edges from each: id, into."""
+
+    def order(vertex: str) -> Column:
+        return F.xxhash64(vertex, F.lit(turn))
+
+    ends = edges.select(F.col("a").alias("id"), F.col("b").alias("near")).union(edges.select("b", "a"))
+    first = ends.groupBy("id").agg(F.min_by("near", order("near")).alias("first"))
+    own = F.when(order("first") < order("id"), F.col("first")).otherwise(F.col("id"))
+    beside = ends.join(first.select(F.col("id").alias("near"), own.alias("first")), "near")
+    return beside.groupBy("id").agg(F.min_by("first", order("first")).alias("into"))
