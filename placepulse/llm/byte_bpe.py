@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
 )
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Remembered pieces and pair checks per Python worker; a full memory starts anew.
+# Remembered pieces and pair checks per task; a full memory starts anew.
 REMEMBERED = 600_000
 
 
@@ -75,6 +75,19 @@ class BytePairCodec:
             parts.append(ids)
         return b"".join(parts)
 
+    def encode_rows(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """Key, number of tokens and packed ids of every (key, text).
+
+        Remembered pieces and pair checks, most of a codec's memory, are freed
+        at the end: a Python worker outlives its tasks and takes on others.
+        """
+        try:
+            for key, text in rows:
+                ids = self.encode(text or "")
+                yield key, len(ids) // 4, ids
+        finally:
+            self._packed, self._fits = {}, {}
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ``ids`` stand for; an unknown id is an error."""
         return b"".join(map(self._bytes.__getitem__, _unpack(ids)))
@@ -177,10 +190,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(rows: Iterator[tuple]) -> Iterable[tuple]:
-        codec = codec_from(shared.value, pattern)
-        for key, text in rows:
-            ids = codec.encode(text or "")
-            yield key, len(ids) // 4, ids
+        return codec_from(shared.value, pattern).encode_rows(rows)
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_rows(

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -43,6 +44,18 @@ def test_tokens_of_odd_rows(spark):
     assert byte_bpe.encode_texts(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_encoded_pieces_are_freed_after_the_last_row():
+    codec = byte_bpe.BytePairCodec({bytes([i]): i for i in range(256)})
+    tracemalloc.start()
+    try:
+        rows = ((i, f"word {i}") for i in range(50_000))
+        assert sum(n for _, n, _ in codec.encode_rows(rows)) == sum(len(f"word {i}") for i in range(50_000))
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < most / 10
+
+
 def test_archives_return_what_was_stored(spark):
     long = "<p>" + "ü" * 200_000
     pages = [(5, "http://a/ b", "same"), (3, None, "same"), (9, "u", None), (4, "u", ""), (7, "u", long), (None, "u", "same")]
