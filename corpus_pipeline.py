@@ -17,12 +17,7 @@ from placepulse.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity.fit_on(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_texts(docs.select("doc_id", "text"), model).where("predicted = 1")
-    # By text as well, as rows may share an id or have none.
-    found = scored.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")).distinct()
-    toxic = stage_table(spark, found, "toxic-documents")
-    same = docs["doc_id"].eqNullSafe(toxic["id"]) & (F.xxhash64(docs["text"]) == toxic["content"])
-    return docs.join(toxic, same, "left_anti")
+    return toxicity.drop_toxic_texts(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

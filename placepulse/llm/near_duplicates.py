@@ -55,7 +55,7 @@ SUBTREES = 3
 # from 0.16 below the threshold on are confirmed, members from 0.05 above it on
 # are most likely linked to a pivot.
 BELOW, ABOVE = 0.16, 0.05
-# Partners that each document of a node proposes at first, besides a spanning tree.
+# Partners that each document of a node proposes; nodes with more near pairs return a spanning forest.
 PARTNERS = 4
 FIRST_LINKS = 3
 # A set of more shingles counts as several when blocks of full sets are cut.
@@ -147,8 +147,10 @@ def propose_links(
 ) -> tuple[list[tuple[int, int, int]], bool]:
     """The best pairs of a node, with the number of tokens they share, and whether more are near.
 
-    All pairs are compared. Each row proposes its best partners, and a
-    maximum spanning forest connects everything that may be linked.
+    All pairs are compared, and each row proposes its best partners. A node
+    with more near pairs than that is compared again by its groups; until then
+    a maximum spanning forest connects everything that may be linked, with
+    fewer pairs than the node has rows.
     """
     shared = shared_tokens(sizes, tokens, sizes, tokens, similarity)
     np.fill_diagonal(shared, 0)
@@ -157,7 +159,9 @@ def propose_links(
     count = min(PARTNERS, len(ids) - 1)
     for i, best in enumerate(np.argpartition(-shared, count - 1, axis=1)[:, :count].tolist()):
         pairs.update((min(i, j), max(i, j)) for j in best if shared[i, j] >= least)
-    if len(ids) > PARTNERS + 1:
+    more = int((shared >= least).sum()) > 2 * len(pairs)
+    if more:
+        pairs.clear()
         waiting, parent = shared[0].copy(), np.zeros(len(ids), dtype=np.int64)
         waiting[0] = -1
         for _ in range(len(ids) - 1):
@@ -168,7 +172,7 @@ def propose_links(
             waiting[closer], parent[closer] = shared[i][closer], i
             waiting[i] = -1
     links = [(*sorted((int(ids[i]), int(ids[j]))), int(shared[i, j])) for i, j in pairs]
-    return links, int((shared >= least).sum()) > 2 * len(pairs)
+    return links, more
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:

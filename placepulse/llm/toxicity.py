@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placepulse.llm.batches import map_rows
+from placepulse.llm.batches import BYTES_PER_BATCH, map_rows
 
 # Texts that the classifier is fitted on, at most, of each kind. They are
 # drawn by a hash of the id, so the same corpus gives the same model.
@@ -212,3 +213,18 @@ def score_texts(
 
     schema = kept.limit(0).selectExpr("*", "double(0) as score", "int(0) as predicted").schema
     return map_rows(kept, schema, score)
+
+
+def drop_toxic_texts(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, unchanged.
+
+    Only texts go to Python and only scores come back, beside the rows that
+    they belong to: nothing is joined, so no text is shuffled.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
+
+    return docs.where(score("text") < threshold)

@@ -33,6 +33,18 @@ def test_toxicity_takes_one_text_for_a_repeated_id(spark):
     assert toxicity.draw(docs, docs.select("doc_id"), 10) == [("text", "x"), ("other",), ()]
 
 
+def test_a_node_of_near_copies_returns_fewer_pairs_than_rows():
+    chance = np.random.default_rng(3)
+    tokens = np.tile(chance.integers(0, 2**16, near_duplicates.TOKENS, dtype=np.uint16), (200, 1))
+    tokens[np.arange(200), chance.integers(0, near_duplicates.TOKENS, 200)] += 1
+    links, more = near_duplicates.propose_links(np.arange(200), np.full(200, 50), tokens, 0.8)
+    assert more and len(links) == 199
+    reached = {0}
+    for _ in links:
+        reached |= {end for a, b, _ in links if a in reached or b in reached for end in (a, b)}
+    assert reached == set(range(200))
+
+
 def test_near_duplicates_match_brute_force(spark):
     chance = np.random.default_rng(2)
     texts: list[str | None] = [None, "", "one", "ONE", "one two"]

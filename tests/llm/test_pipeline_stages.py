@@ -49,6 +49,9 @@ def test_toxic_rows_go_and_all_others_stay_whole(spark, folder):
     assert kept.columns == docs.columns
     assert texts_of(kept) == in_order((i, t) for i, t in plain[200:] + odd if "grr" not in (t or ""))
     assert {(r["score"], r["predicted"], r["secrets"]) for r in kept.collect()} == {(0.5, 1, "kept")}
+    # Rows are dropped where they are read, so texts are not moved.
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
 
 
 def test_other_stages_on_odd_rows(spark, folder):
